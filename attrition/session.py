@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,14 +12,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or set on the context).
 
     Jobs that write side outputs, stream checkpoints or lineage cuts put them
-    here so that every executor can reach them. Raises when nothing is set,
-    since a machine-local temporary folder would break on a cluster.
+    here so that every executor can reach them. A session in local mode with
+    nothing set gets a fresh temporary folder, which its single machine
+    shares with all its tasks; on a cluster an unset folder is an error,
+    because a machine-local folder would not be shared.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="attrition-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
     return root.rstrip("/")
 
 
