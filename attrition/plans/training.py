@@ -66,7 +66,8 @@ def train_logistic(spark: SparkSession, folder: str, model_dir: str | None = Non
     weights = training.class_weights(feats)
     data = feats.withColumn("weight", splitting.weight_column(weights, LABEL))
     total_weight = data.agg(F.sum("weight")).first()[0]
-    pipe = Pipeline(stages=[encoding.ChurnEncoder(label=LABEL, outputCol="features", asVector=True), training.logistic(1.0 / total_weight)])
+    encoder = encoding.ChurnEncoder(label=LABEL, exclude=[training.WEIGHT], outputCol="features", asVector=True)
+    pipe = Pipeline(stages=[encoder, training.logistic(1.0 / total_weight)])
     model = pipe.fit(data)
     path = model_dir or f"{run_folder(spark, 'train_logistic')}/model"
     model.write().overwrite().save(path)
