@@ -143,9 +143,9 @@ def train_churn_models(
     path = f"{out}/model"
     models[best].write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
-    again = training.held_out_scores(reloaded, test, best)
+    again = training.held_out_scores(reloaded, test, best).withColumnRenamed("probability", "reloaded")
     diff = again.join(held_out.where(F.col("model_name") == best), ["model_name", schema.CLEAN_ID, "churn"]).where(
-        F.col("probability") != again["probability"]
+        ~F.col("probability").eqNullSafe(F.col("reloaded"))
     )
     if not diff.isEmpty():
         raise RuntimeError("reloaded model does not reproduce its held-out scores")
