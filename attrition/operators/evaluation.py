@@ -49,16 +49,28 @@ def confusion_counts(
 
 
 def score_table(
-    scores: DataFrame, keys: Sequence[str] = GROUP, label: str = "churn", prob: str = "probability"
+    scores: DataFrame,
+    keys: Sequence[str] = GROUP,
+    label: str = "churn",
+    prob: str = "probability",
+    materialize: bool = True,
 ) -> DataFrame:
     """(keys, threshold, pos, neg, tp, fp, P, N): per distinct score, running sums from the top.
 
     tp and fp count positives and negatives with probability ≥ threshold.
+    The per-score counts feed several branches of the running-sum plan; with
+    ``materialize`` they are checkpointed once (to the shared checkpoint
+    folder) so the scored rows are scanned a single time.
     """
     keys = list(keys)
     counts = scores.groupBy(*keys, F.col(prob).alias("threshold")).agg(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")
     )
+    if materialize:
+        from attrition.session import checkpoint_root
+
+        checkpoint_root(counts.sparkSession)
+        counts = counts.checkpoint(eager=True)
     cum = cumulative_sums(counts, keys, ["threshold"], ["pos", "neg"], descending=True)
     return cum.select(
         *keys,
@@ -119,34 +131,36 @@ def classification_metrics(
 def roc_curve(table: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
     """One point per distinct score plus the origin (threshold null, 0, 0)."""
     keys = list(keys)
-    pts = table.select(
-        *keys, "threshold", _div_null(F.col("fp"), F.col("N")).alias("fpr"), _div_null(F.col("tp"), F.col("P")).alias("tpr")
+    point = F.struct(
+        F.col("threshold").alias("threshold"),
+        _div_null(F.col("fp"), F.col("N")).alias("fpr"),
+        _div_null(F.col("tp"), F.col("P")).alias("tpr"),
     )
-    origin = table.select(*keys).distinct().select(
-        *keys, F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr")
-    )
-    return pts.unionByName(origin)
+    origin = F.struct(F.lit(None).cast("double").alias("threshold"), F.lit(0.0).alias("fpr"), F.lit(0.0).alias("tpr"))
+    # The top score of a group is the row whose running sums equal its own counts;
+    # it also emits the group's origin point, so no second pass is needed.
+    top = (F.col("tp") == F.col("pos")) & (F.col("fp") == F.col("neg"))
+    return table.select(*keys, F.inline(F.when(top, F.array(point, origin)).otherwise(F.array(point))))
 
 
 def pr_curve(table: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
     """Precision and recall per distinct score, plus the end point (null, 1, 0), with the no-skill baseline."""
     keys = list(keys)
     baseline = F.col("P") / (F.col("P") + F.col("N"))
-    pts = table.select(
-        *keys,
-        "threshold",
+    point = F.struct(
+        F.col("threshold").alias("threshold"),
         (F.col("tp") / (F.col("tp") + F.col("fp"))).alias("precision"),
         _div_null(F.col("tp"), F.col("P")).alias("recall"),
         baseline.alias("baseline"),
     )
-    end = table.groupBy(*keys).agg(F.first("P").alias("P"), F.first("N").alias("N")).select(
-        *keys,
+    end = F.struct(
         F.lit(None).cast("double").alias("threshold"),
         F.lit(1.0).alias("precision"),
         F.when(F.col("P") > 0, F.lit(0.0)).alias("recall"),
         baseline.alias("baseline"),
     )
-    return pts.unionByName(end)
+    top = (F.col("tp") == F.col("pos")) & (F.col("fp") == F.col("neg"))
+    return table.select(*keys, F.inline(F.when(top, F.array(point, end)).otherwise(F.array(point))))
 
 
 def classification_report(scores: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
@@ -298,7 +312,7 @@ def approx_roc_auc(
         "n_neg",
     )
     loose = est.where(F.col("_bound") > tolerance).select(*keys)
-    exact = ranking_metrics(score_table(scores.join(loose, keys, "left_semi"), keys, label, prob), keys).select(
+    exact = ranking_metrics(score_table(scores.join(loose, keys, "left_semi"), keys, label, prob, materialize=False), keys).select(
         *keys, F.col("roc_auc").alias("_exact")
     )
     return est.join(exact, keys, "left").select(

@@ -15,8 +15,12 @@ from attrition.operators.scoring import LinearChurnModel, decision_columns, prob
 
 
 def distinct_events(events: DataFrame) -> DataFrame:
-    """One row per event id; a redelivered event repeats its row exactly."""
-    return events.dropDuplicates(["event_id"])
+    """One row per event id; a redelivered event repeats its row exactly.
+
+    Because copies are exact, a whole-row distinct gives the same rows and runs
+    as a hash aggregation that drops copies inside each partition before the shuffle.
+    """
+    return events.distinct()
 
 
 def with_checks(events: DataFrame) -> DataFrame:

@@ -60,7 +60,8 @@ def customer_scoring_activity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def distinct_requests(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "score_requests").dropDuplicates(["request_id"])
+    # Repeated request ids are exact copies (double logging), so a whole-row distinct suffices.
+    return read_table(spark, folder, "score_requests").distinct()
 
 
 def json_records(spark: SparkSession, folder: str) -> DataFrame:
