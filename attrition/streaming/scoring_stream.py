@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from attrition.functions.numeric import round_half_away
 from attrition.operators import events as ev
 from attrition.operators.scoring import LinearChurnModel
-from attrition.streaming.sinks import latest_by_key, read_batches, run_available_now, write_batch
+from attrition.streaming.sinks import final_watermark, latest_by_key, read_batches, run_available_now, write_batch
 
 EVENT_SCHEMA = (
     "event_id bigint, received_at timestamp, sent_at timestamp, customer_ref string, "
@@ -102,15 +103,18 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def _running_aggregate(agg_stream: DataFrame, keys: list[str], out: str) -> str:
-    """Run a streaming aggregation in update mode; each batch appends the groups it changed."""
+def _running_aggregate(agg_stream: DataFrame, keys: list[str], out: str):
+    """Run a streaming aggregation in update mode; each batch appends the groups it changed.
+
+    Returns the change-log path and the query (for its final watermark).
+    """
     table = f"{out}/changes"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.withColumn("_version", F.lit(batch_id).cast("long")), batch_id, table)
 
-    run_available_now(agg_stream.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint")
-    return table
+    query = run_available_now(agg_stream.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint")
+    return table, query
 
 
 def _current(spark: SparkSession, table: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
@@ -122,7 +126,7 @@ def reject_counts(spark: SparkSession, source: str, out: str) -> DataFrame:
     """Running count of distinct rejected events per channel, field and violation type."""
     checked = ev.with_checks(distinct_event_stream(read_events(spark, source)))
     counts = ev.violations(checked, ("channel",)).groupBy("channel", "field", "type").agg(F.count(F.lit(1)).alias("events"))
-    table = _running_aggregate(counts, ["channel", "field", "type"], out)
+    table, _ = _running_aggregate(counts, ["channel", "field", "type"], out)
     return _current(
         spark, table, ["channel", "field", "type"], ["events"],
         "channel string, field string, type string, events bigint, _version bigint",
@@ -142,16 +146,30 @@ def hourly_scoring_summary(spark: SparkSession, source: str, model: LinearChurnM
         F.count_if("valid").alias("valid"),
         F.count_if(F.col("valid") & (F.col("churn_prediction") == 1)).alias("flagged"),
     ).select(F.col("w.start").alias("window_start"), "events", "valid", "flagged")
-    table = _running_aggregate(hourly, ["window_start"], out)
+    table, query = _running_aggregate(hourly, ["window_start"], out)
     cur = _current(
         spark, table, ["window_start"], ["events", "valid", "flagged"],
         "window_start timestamp, events bigint, valid bigint, flagged bigint, _version bigint",
-    )
-    from attrition.functions.numeric import round_half_away
+    ).withColumn("flagged_pct", F.when(F.col("valid") > 0, round_half_away(F.col("flagged") * 100.0 / F.col("valid"), 2)))
+    emit_closed_hours(spark, cur, final_watermark(query), f"{out}/closed_hours")
+    return cur
 
-    return cur.withColumn(
-        "flagged_pct", F.when(F.col("valid") > 0, round_half_away(F.col("flagged") * 100.0 / F.col("valid"), 2))
-    )
+
+def emit_closed_hours(spark: SparkSession, current: DataFrame, watermark: str | None, path: str) -> None:
+    """Append each hour to the closed-hours feed once, when the watermark has passed its end.
+
+    An hour behind the watermark can no longer change, because later events
+    for it are dropped as late; hours already in the feed are never written again.
+    """
+    if watermark is None:
+        return
+    closed = current.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.to_timestamp(F.lit(watermark)))
+    try:
+        done = spark.read.parquet(path).select("window_start")
+        closed = closed.join(done, "window_start", "left_anti")
+    except Exception:
+        pass
+    closed.write.mode("append").parquet(path)
 
 
 def event_time_hourly(spark: SparkSession, source: str, out: str, lateness: str = "24 hours") -> DataFrame:
@@ -166,7 +184,7 @@ def event_time_hourly(spark: SparkSession, source: str, out: str, lateness: str
     hourly = deduped.groupBy(F.window("sent_at", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("requests")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "requests"
     )
-    table = _running_aggregate(hourly, ["window_start"], out)
+    table, _ = _running_aggregate(hourly, ["window_start"], out)
     return _current(
         spark, table, ["window_start"], ["window_end", "requests"],
         "window_start timestamp, window_end timestamp, requests bigint, _version bigint",

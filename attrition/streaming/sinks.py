@@ -52,3 +52,9 @@ def run_available_now(writer, checkpoint: str):
     if query.exception() is not None:
         raise query.exception()
     return query
+
+
+def final_watermark(query) -> str | None:
+    """The event-time watermark the query reached, as an ISO timestamp, if it has one."""
+    progress = query.lastProgress or {}
+    return (progress.get("eventTime") or {}).get("watermark")
