@@ -63,9 +63,10 @@ def balanced_weights(spark: SparkSession, folder: str) -> DataFrame:
 def train_logistic(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
     """Weighted L2 logistic regression on all encoded rows; returns (position, coefficient), −1 the intercept."""
     feats = _features(spark, folder)
-    weights = training.class_weights(feats)
-    data = feats.withColumn("weight", splitting.weight_column(weights, LABEL))
-    total_weight = data.agg(F.sum("weight")).first()[0]
+    counts = training.class_counts(feats)
+    weights = training.class_weights(feats, counts=counts)
+    data = training.right_size(feats.withColumn("weight", splitting.weight_column(weights, LABEL)), sum(counts.values()))
+    total_weight = sum(weights[c] * k for c, k in counts.items())
     encoder = encoding.ChurnEncoder(label=LABEL, exclude=[training.WEIGHT], outputCol="features", asVector=True)
     pipe = Pipeline(stages=[encoder, training.logistic(1.0 / total_weight)])
     model = pipe.fit(data)
@@ -91,14 +92,16 @@ def _held_out_quality(scores: DataFrame, name: str) -> DataFrame:
 def train_random_forest(spark: SparkSession, folder: str, num_trees: int = 200) -> DataFrame:
     """Forest fitted on the training side; exact held-out ROC-AUC and recall."""
     train, test = _split(spark, folder)
-    model = training.fit_pipeline(train, training.random_forest(num_trees), training.class_weights(train))
+    counts = training.class_counts(train)
+    model = training.fit_pipeline(train, training.random_forest(num_trees), training.class_weights(train, counts=counts), sum(counts.values()))
     return _held_out_quality(training.held_out_scores(model, test, "random_forest"), "random_forest")
 
 
 def train_gbt(spark: SparkSession, folder: str, rounds: int = 200) -> DataFrame:
     """Boosted trees fitted on the training side; exact held-out ROC-AUC and recall."""
     train, test = _split(spark, folder)
-    model = training.fit_pipeline(train, training.boosted_trees(rounds), None)
+    rows = sum(training.class_counts(train).values())
+    model = training.fit_pipeline(train, training.boosted_trees(rounds), None, rows)
     return _held_out_quality(training.held_out_scores(model, test, "xgboost"), "xgboost")
 
 
@@ -120,8 +123,9 @@ def train_churn_models(
     out = output_dir or run_folder(spark, "train_churn_models")
     train, test = _split(spark, folder)
     train = train.persist()
-    weights = training.class_weights(train)
-    n_weight = train.count()
+    counts = training.class_counts(train)
+    weights = training.class_weights(train, counts=counts)
+    n_weight = sum(counts.values())
     candidates = [
         ("logistic_regression", training.logistic(1.0 / n_weight), weights),
         ("random_forest", training.random_forest(num_trees), weights),
@@ -129,7 +133,7 @@ def train_churn_models(
     ]
     models, scores = {}, []
     for name, est, w in candidates:
-        models[name] = training.fit_pipeline(train, est, w)
+        models[name] = training.fit_pipeline(train, est, w, n_weight)
         scores.append(training.held_out_scores(models[name], test, name))
         log.info("train_churn_models: fitted %s", name)
     held_out = scores[0].unionByName(scores[1]).unionByName(scores[2])
