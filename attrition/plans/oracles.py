@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the jobs whose results can be stated exactly.
+"""oracle SQL (DuckDB dialect) for the jobs whose results can be stated exactly.
 
 Each ``sql/<job>.sql`` computes what the job of that name returns, over
 views named like the input tables. ``{{name}}`` includes ``sql/<name>.sql``
