@@ -18,6 +18,7 @@ from attrition import schema
 from attrition.functions.numeric import is_missing, nan_to_null, parse_decimal
 from attrition.functions.ranking import exact_quantiles
 from attrition.functions.text import norm, standard_name
+from attrition.session import cut_lineage
 
 NUMERIC_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 FLOATING_TYPES = (T.FloatType, T.DoubleType)
@@ -308,7 +309,7 @@ def clean_table(
     rows; identifier columns dropped (``drop_cols`` replaces the default).
     """
     std = standardise_names(df)
-    counted = dedup_with_counts(std, "_copies").persist()
+    counted = cut_lineage(dedup_with_counts(std, "_copies"))
     removed = counted.agg(F.sum(F.col("_copies") - 1)).first()[0] or 0
     prepared = prepare_raw(counted.drop("_copies"), label)
     ids = [schema.CLEAN_ID] if drop_cols is None else list(drop_cols)

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from attrition import schema
 from attrition.functions.numeric import round_half_away
 from attrition.functions.ranking import cumulative_sums
+from attrition.session import cut_lineage
 
 GROUP = ("run_id", "model_name")
 METRICS = ("accuracy", "precision", "recall", "f1", "roc_auc", "avg_precision")
@@ -67,10 +68,7 @@ def score_table(
         F.count_if(F.col(label) == 1).alias("pos"), F.count_if(F.col(label) != 1).alias("neg")
     )
     if materialize:
-        from attrition.session import checkpoint_root
-
-        checkpoint_root(counts.sparkSession)
-        counts = counts.checkpoint(eager=True)
+        counts = cut_lineage(counts)
     cum = cumulative_sums(counts, keys, ["threshold"], ["pos", "neg"], descending=True)
     return cum.select(
         *keys,

@@ -15,13 +15,13 @@ from attrition.operators.scoring import decision_columns
 from attrition.plans.common import log
 from attrition.plans.customer import build_feature_table, snapshot
 from attrition.plans.evaluation import append_run_history, run_summary
-from attrition.session import run_folder
+from attrition.session import cut_lineage, run_folder
 
 LABEL = schema.CLEAN_LABEL
 
 
 def _features(spark: SparkSession, folder: str) -> DataFrame:
-    return build_feature_table(spark, folder, write=False).persist()
+    return cut_lineage(build_feature_table(spark, folder, write=False))
 
 
 def fit_preprocessor(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
@@ -80,7 +80,7 @@ def train_logistic(spark: SparkSession, folder: str, model_dir: str | None = Non
 def _split(spark: SparkSession, folder: str, test_size: float = 0.2, seed: int = 42) -> tuple[DataFrame, DataFrame]:
     raw = snapshot(spark, folder)
     rows = training.training_rows(raw)
-    split = training.split_table(rows, test_size, seed).persist()
+    split = cut_lineage(training.split_table(rows, test_size, seed))
     return split.where("side = 'train'").drop("side"), split.where("side = 'test'").drop("side")
 
 
@@ -122,7 +122,6 @@ def train_churn_models(
     """
     out = output_dir or run_folder(spark, "train_churn_models")
     train, test = _split(spark, folder)
-    train = train.persist()
     counts = training.class_counts(train)
     weights = training.class_weights(train, counts=counts)
     n_weight = sum(counts.values())
@@ -140,7 +139,7 @@ def train_churn_models(
     held_out.write.mode("overwrite").parquet(f"{out}/held_out_scores")
     held_out = spark.read.parquet(f"{out}/held_out_scores")
     metrics = evaluation.classification_metrics(held_out.withColumn("run_id", F.lit(run_id).cast("long")), ["run_id", "model_name"])
-    board = evaluation.leaderboard(metrics).persist()
+    board = cut_lineage(evaluation.leaderboard(metrics))
     best = board.where("is_best").first()["model_name"]
     if run_gate:
         evaluation.enforce_quality_gate(evaluation.quality_gate(board.where("is_best")))
