@@ -211,3 +211,18 @@ def feature_value_counts(spark: SparkSession, folder: str) -> DataFrame:
     return long.groupBy(F.col("e.feature").alias("feature"), F.col("e.value").alias("value"), "churn").agg(
         F.count(F.lit(1)).alias("count")
     )
+
+
+def churn_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Which contract and tenure segments churn most: customers, churn rate and mean spend per segment.
+
+    Built on the clean feature table; one partially aggregated grouped count.
+    """
+    feat = build_feature_table(spark, folder, write=False)
+    from attrition.functions.numeric import round_half_away
+
+    return feat.groupBy("contract", "tenure_group").agg(
+        F.count(F.lit(1)).alias("customers"),
+        round_half_away(F.avg("churn"), 4).alias("churn_rate"),
+        round_half_away(F.avg("avg_monthly_spend"), 2).alias("mean_monthly_spend"),
+    )
