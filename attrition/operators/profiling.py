@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from attrition import schema
 from attrition.functions.numeric import nan_to_null, parse_decimal, round_half_away
 from attrition.functions.ranking import exact_quantiles
-from attrition.functions.text import is_blank, norm, strip_ws
+from attrition.functions.text import is_blank, strip_ws
 from attrition.operators.cleaning import missing_flag, mode_table, text_columns
 
 

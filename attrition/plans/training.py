@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition import schema
-from attrition.functions.numeric import round_half_away
 from attrition.operators import encoding, evaluation, splitting, training
 from attrition.functions.numeric import nan_to_null
 from attrition.operators.cleaning import FLOATING_TYPES, coerce_decimal_column, dedup_with_counts, prepare_raw, standardise_names
@@ -86,7 +85,7 @@ def _split(spark: SparkSession, folder: str, test_size: float = 0.2, seed: int =
 
 def _held_out_quality(scores: DataFrame, name: str) -> DataFrame:
     m = evaluation.classification_metrics(scores, ["model_name"], digits=None)
-    return m.select(F.lit(name).alias("model_name"), F.col("n").cast("long").alias("n_test"), "roc_auc", round_half_away(F.col("recall"), 4).alias("recall"))
+    return m.select(F.lit(name).alias("model_name"), F.col("n").cast("long").alias("n_test"), "roc_auc", "recall")
 
 
 def train_random_forest(spark: SparkSession, folder: str, num_trees: int = 200) -> DataFrame:
