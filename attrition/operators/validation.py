@@ -44,15 +44,19 @@ def entries(obj: Column) -> Column:
 
 
 def lookups(pairs: Column, fields: tuple[str, ...] = FIELD_ORDER + ("customer_ref",)) -> Column:
-    """Per field: whether the key is present and its value (the last one if repeated)."""
-    def key_is(name: str):
-        return lambda e: e["k"] == F.lit(name)
+    """Per field: whether the key is present and its value (the last one if repeated).
 
+    The standard keys are put in one array, reversed so that the last
+    occurrence comes first, and each field is found with the native
+    ``array_position`` rather than a lambda scan per field.
+    """
+    rkeys = F.reverse(F.transform(pairs, lambda e: e["k"]))
+    rpairs = F.reverse(pairs)
     parts = []
     for f in fields:
-        hit = F.filter(pairs, key_is(f))
+        idx = F.array_position(rkeys, F.lit(f)).cast("int")
         parts.append(
-            F.struct((F.size(hit) > 0).alias("present"), F.try_element_at(hit, F.lit(-1))["v"].alias("v")).alias(f)
+            F.struct((idx > 0).alias("present"), F.when(idx > 0, F.element_at(rpairs, F.greatest(idx, F.lit(1)))["v"]).alias("v")).alias(f)
         )
     return F.struct(*parts)
 
@@ -155,15 +159,15 @@ def check_payload_column(df: DataFrame, payload: str, threshold: str | None = No
     otherwise re-expand the stages).
     """
     fields = FIELD_ORDER + ("customer_ref",)
-
-    def key_is(name: str):
-        return lambda e: e["k"] == F.lit(name)
-
     staged = df.withColumn("_v", parse_json(F.col(payload))).withColumn("_obj", is_object(F.col("_v")))
-    staged = staged.withColumn("_pairs", entries(F.col("_v")))
-    hits = {f: F.filter(F.col("_pairs"), key_is(f)) for f in fields}
+    staged = staged.withColumn("_pairs", F.reverse(entries(F.col("_v"))))
+    staged = staged.withColumn("_keys", F.transform(F.col("_pairs"), lambda e: e["k"]))
+    idx = {f: F.array_position(F.col("_keys"), F.lit(f)).cast("int") for f in fields}
     staged = staged.withColumns(
-        {**{f"_p_{f}": F.size(hits[f]) > 0 for f in fields}, **{f"_v_{f}": F.try_element_at(hits[f], F.lit(-1))["v"] for f in fields}}
+        {
+            **{f"_p_{f}": idx[f] > 0 for f in fields},
+            **{f"_v_{f}": F.when(idx[f] > 0, F.element_at(F.col("_pairs"), F.greatest(idx[f], F.lit(1)))["v"]) for f in fields},
+        }
     )
     staged = staged.withColumns({f"_t_{f}": typed_value(f, F.col(f"_v_{f}")) for f in FIELD_ORDER})
     items = []
@@ -189,7 +193,7 @@ def check_payload_column(df: DataFrame, payload: str, threshold: str | None = No
     viol = F.when(F.spark_partition_id() >= 0, viol)
     staged = staged.withColumn("_violations", viol).withColumn("_ref", typed_text(F.col("_v_customer_ref")))
     staged = staged.withColumn("_valid", F.size("_violations") == 0)
-    drop = ["_v", "_obj", "_pairs"] + [f"_p_{f}" for f in fields] + [f"_v_{f}" for f in fields]
+    drop = ["_v", "_obj", "_pairs", "_keys"] + [f"_p_{f}" for f in fields] + [f"_v_{f}" for f in fields]
     return staged.drop(*drop)
 
 
