@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +16,7 @@ from attrition.operators.scoring import decision_columns
 from attrition.plans.common import log
 from attrition.plans.customer import build_feature_table, snapshot
 from attrition.plans.evaluation import append_run_history, run_summary
-from attrition.session import cut_lineage, run_folder
+from attrition.session import checkpoint_root, cut_lineage, path_exists, run_folder
 
 LABEL = schema.CLEAN_LABEL
 
@@ -104,6 +106,13 @@ def train_gbt(spark: SparkSession, folder: str, rounds: int = 200) -> DataFrame:
     return _held_out_quality(training.held_out_scores(model, test, "xgboost"), "xgboost")
 
 
+def model_home(spark: SparkSession, folder: str) -> str:
+    """Where the model trained from this dataset's customer table is kept, keyed by the table's files."""
+    files = sorted(snapshot(spark, folder).inputFiles())
+    digest = hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+    return f"{checkpoint_root(spark)}/attrition/models/{digest}"
+
+
 def train_churn_models(
     spark: SparkSession,
     folder: str,
@@ -152,6 +161,7 @@ def train_churn_models(
     if not diff.isEmpty():
         raise RuntimeError("reloaded model does not reproduce its held-out scores")
     append_run_history(run_summary(metrics), f"{out}/run_history")
+    models[best].write().overwrite().save(f"{model_home(spark, folder)}/model")
     log.info("train_churn_models: saved %s to %s", best, path)
     return board.select("model_name", "accuracy", "precision", "recall", "f1", "roc_auc", "is_best")
 
@@ -167,11 +177,15 @@ def score_with_model(model: PipelineModel, raw: DataFrame, threshold: float = 0.
 
 
 def score_snapshot_with_trained_model(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
-    """Score every customer row with the model the training job saves from this table."""
+    """Score every customer row with the model the training job saves from this table.
+
+    Without ``model_dir`` the model saved by the last training run on this
+    table is used, and the training job runs first when there is none.
+    """
     if model_dir is None:
-        out = run_folder(spark, "score_snapshot_with_trained_model")
-        train_churn_models(spark, folder, output_dir=out)
-        model_dir = f"{out}/model"
+        model_dir = f"{model_home(spark, folder)}/model"
+        if not path_exists(spark, f"{model_dir}/metadata"):
+            train_churn_models(spark, folder)
     model = PipelineModel.load(model_dir)
     scored = score_with_model(model, snapshot(spark, folder))
     return scored.select(
