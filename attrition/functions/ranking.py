@@ -15,7 +15,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BUCKETS = 1024
+# About a million value-ordered buckets per group: the bucket totals stay small
+# enough for one task per group (at most this many rows), while each (group,
+# bucket) window holds only the values of one narrow slice of the range, and
+# the windows are spread over all tasks by hash partitioning.
+DEFAULT_BUCKETS = 1 << 20
 
 
 def _bucket(order: Column, lo: Column, hi: Column, n_buckets: int) -> Column:
