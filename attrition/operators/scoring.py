@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from attrition import schema
-from attrition.functions.numeric import round_half_away, sigmoid
+from attrition.functions.numeric import parse_decimal, round_half_away, sigmoid
 from attrition.functions.text import norm
 
 MAX_WEIGHT_ROWS = 10_000
@@ -95,8 +95,6 @@ def score_table(df: DataFrame, model: LinearChurnModel, threshold: float = schem
 
     Names are lower-cased; totalcharges text is read as a decimal numeral.
     """
-    from attrition.functions.numeric import parse_decimal
-
     lowered = df.toDF(*[c.lower() for c in df.columns])
 
     def value(f: str) -> Column:
