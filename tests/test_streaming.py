@@ -57,3 +57,31 @@ def test_latest_score_ignores_older_events(spark, scratch):
     ss.latest_customer_scores(spark, f"{scratch}/landing/*", model, f"{scratch}/out")
     latest = ss.read_latest(spark, table).collect()
     assert len(latest) == 1 and latest[0]["event_id"] == 2
+
+
+def test_event_time_hourly_counts_never_exceed_batch(spark, sf001):
+    from attrition.plans import streams
+
+    got = {r["window_start"]: r["requests"] for r in streams.stream_event_time_hourly(spark, sf001).collect()}
+    distinct = events.distinct_events(read_table(spark, sf001, "score_events")).where(F.col("sent_at").isNotNull())
+    batch = {
+        r["h"]: r["n"]
+        for r in distinct.groupBy(F.date_trunc("hour", "sent_at").alias("h")).agg(F.count(F.lit(1)).alias("n")).collect()
+    }
+    assert got and all(got[h] <= batch.get(h, 0) for h in got)
+    assert sum(got.values()) >= 0.9 * sum(batch.values())
+
+
+def test_closed_hours_are_emitted_once(spark, sf001, scratch):
+    from attrition.plans.scoring import fixed_model
+
+    landing = f"{scratch}/landing"
+    all_events = read_table(spark, sf001, "score_events")
+    all_events.where("event_id % 2 = 0").write.parquet(f"{landing}/a")
+    model = fixed_model(spark, sf001)
+    first = ss.hourly_scoring_summary(spark, f"{landing}/*", model, f"{scratch}/out")
+    all_events.where("event_id % 2 = 1").write.parquet(f"{landing}/b")
+    final = ss.hourly_scoring_summary(spark, f"{landing}/*", model, f"{scratch}/out")
+    closed = spark.read.parquet(f"{scratch}/out/closed_hours")
+    assert closed.count() == closed.select("window_start").distinct().count() > 0
+    assert final.count() >= first.count()
