@@ -154,10 +154,10 @@ def train_churn_models(
     path = f"{out}/model"
     models[best].write().overwrite().save(path)
     reloaded = PipelineModel.load(path)
-    again = training.held_out_scores(reloaded, test, best).withColumnRenamed("probability", "reloaded")
-    diff = again.join(held_out.where(F.col("model_name") == best), ["model_name", schema.CLEAN_ID, "churn"]).where(
-        ~F.col("probability").eqNullSafe(F.col("reloaded"))
-    )
+    # Customer ids repeat (re-exported customers), so compare the scored rows as multisets.
+    again = training.held_out_scores(reloaded, test, best)
+    saved = held_out.where(F.col("model_name") == best).select(*again.columns)
+    diff = again.exceptAll(saved).unionByName(saved.exceptAll(again))
     if not diff.isEmpty():
         raise RuntimeError("reloaded model does not reproduce its held-out scores")
     append_run_history(run_summary(metrics), f"{out}/run_history")
