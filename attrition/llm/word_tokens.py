@@ -1,0 +1,28 @@
+"""Token ids of whole texts from a tokenizer file that treats words separately."""
+
+from __future__ import annotations
+
+from functools import lru_cache
+
+import numpy as np
+from tokenizers import Tokenizer
+
+from attrition.llm.word_cache import WordCache
+
+
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordCache:
+    """Texts to little-endian 32-bit ids, for a tokenizer that drops white space between words.
+
+    Such a tokenizer gives a text the ids of its words in turn, so each worker
+    runs it once for a word. The definition is the text of its JSON file.
+    """
+    tokenizer = Tokenizer.from_str(definition)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+
+    def encode(words: list[bytes]) -> list[bytes]:
+        found = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+
+    return WordCache(encode)
