@@ -12,7 +12,9 @@ from attrition.llm.common import whole_text
 from attrition.llm.exact_copies import exact_copies
 from attrition.llm.licences import known_licences, scan_licences
 from attrition.llm.line_quality import line_quality
+from attrition.llm.near_copies import near_copies
 from attrition.llm.packing import pack_documents
+from attrition.llm.repeated_passages import repeated_passages
 from attrition.llm.sharding import shuffle_into_shards
 from attrition.llm.token_counts import count_tokens
 from attrition.sources.tables import read_table
@@ -66,3 +68,14 @@ def shuffled_shards(spark: SparkSession, folder: str) -> DataFrame:
     )
     dealt = shuffle_into_shards(sizes, "doc_id", shards=8)
     return dealt.withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def document_classes(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-equal texts that every document belongs to."""
+    return near_copies(read_table(spark, folder, "documents"))
+
+
+def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the passages that earlier ones have."""
+    left = repeated_passages(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
