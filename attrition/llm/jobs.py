@@ -16,6 +16,7 @@ from attrition.llm.near_copies import near_copies
 from attrition.llm.packing import pack_documents
 from attrition.llm.repeated_passages import repeated_passages
 from attrition.llm.sharding import shuffle_into_shards
+from attrition.llm.text_scores import score_texts
 from attrition.llm.token_counts import count_tokens
 from attrition.sources.tables import read_table
 
@@ -79,3 +80,8 @@ def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the passages that earlier ones have."""
     left = repeated_passages(read_table(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The log10 probability of every document under a model of the corpus, beside that of word frequencies."""
+    return score_texts(read_table(spark, folder, "documents"))

@@ -1,0 +1,114 @@
+"""How likely a spelling is: bit predictors with hashed contexts, combined by logistic mixing."""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+import numpy as np
+
+from attrition.llm.shingles import mix
+
+#: How many earlier characters of the word each predictor sees.
+ORDERS = (1, 2, 3, 4, 6)
+#: Contexts that a predictor tells apart.
+SLOTS = 1 << 19
+#: Sets of weights: one for each bit of a byte, at the first, second, third and later bytes.
+GATES = 32
+#: Steps of the refining map between log-odds of -8 and 8.
+STEPS = 33
+#: Bits that share one update of the weights.
+UPDATE = 1 << 16
+
+
+@dataclass
+class Spelling:
+    """A trained model. ``counts`` has, by predictor and context, how many bits were 0 and 1."""
+
+    counts: np.ndarray
+    weights: np.ndarray
+    refined: np.ndarray
+
+
+def contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bits of the words, each ended by a space, with what predicts them.
+
+    Returns the context of every predictor (a row each), the bits, their
+    gates, and the index of their word.
+    """
+    data = np.frombuffer(b" ".join([*words, b""]), dtype=np.uint8).astype(np.uint64)
+    sizes = np.array([len(w) + 1 for w in words])
+    of = np.repeat(np.arange(len(words)), sizes)
+    place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    bit = np.arange(8, dtype=np.uint64)
+    partial = (np.uint64(1) << bit) | (data[:, None] >> (np.uint64(8) - bit))
+    value = ((data[:, None] >> (np.uint64(7) - bit)) & np.uint64(1)).astype(np.int64)
+    seen = np.zeros(len(data), dtype=np.uint64)
+    slots = []
+    for back in range(1, max(ORDERS) + 1):
+        earlier = np.where(place >= back, np.roll(data, back), np.uint64(0))
+        seen = (seen << np.uint64(8)) | earlier
+        if back in ORDERS:
+            slots.append((mix((seen << np.uint64(8))[:, None] + partial) % np.uint64(SLOTS)).astype(np.int64).ravel())
+    gates = (np.minimum(place, 3) * 8)[:, None] + np.arange(8)
+    return np.stack(slots), value.ravel(), gates.ravel(), np.repeat(of, 8)
+
+
+def count_bits(words: list[bytes]) -> np.ndarray:
+    """How often each bit value follows each context of each predictor."""
+    slots, value, _, _ = contexts(words)
+    return np.stack([np.bincount(row * 2 + value, minlength=2 * SLOTS) for row in slots]).astype(np.int32)
+
+
+def log_odds(counts: np.ndarray, slots: np.ndarray, known: np.ndarray | None = None) -> np.ndarray:
+    """What each predictor says of a bit being 1. ``known``: the bits, if they are counted and must not help."""
+    zeros, ones = (np.stack([c[s * 2 + v] for c, s in zip(counts, slots, strict=True)]) for v in (0, 1))
+    if known is not None:
+        zeros, ones = zeros - (known == 0), ones - (known == 1)
+    return np.clip(np.log((ones + 0.4) / (zeros + 0.4)), -8, 8)
+
+
+def mixed(weights: np.ndarray, odds: np.ndarray, gates: np.ndarray) -> np.ndarray:
+    """The combined log-odds, with the weights that the gates choose."""
+    return np.clip(np.einsum("kn,nk->n", odds, weights[gates]), -8, 8)
+
+
+def step_of(odds: np.ndarray, gates: np.ndarray) -> np.ndarray:
+    return np.round((odds + 8) * (STEPS - 1) / 16).astype(np.int64) * GATES + gates
+
+
+def learn_weights(counts: np.ndarray, words: list[bytes], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Go through the words once, adjusting the weights to the error of each prediction.
+
+    Returns them with the outcomes by predicted log-odds and gate, as rows of
+    zeros and ones, which show where the mixture is over- or underconfident.
+    """
+    slots, value, gates, _ = contexts(words)
+    odds = log_odds(counts, slots, value)
+    outcomes = np.zeros(2 * STEPS * GATES, dtype=np.int64)
+    for start in range(0, len(value), UPDATE):
+        part = slice(start, start + UPDATE)
+        says = mixed(weights, odds[:, part], gates[part])
+        error = value[part] - 1 / (1 + np.exp(-says))
+        share = np.bincount(gates[part], minlength=GATES) + 1
+        steps = [np.bincount(gates[part], error * row, minlength=GATES) / share for row in odds[:, part]]
+        weights = weights + 0.2 * np.stack(steps, axis=1)
+        outcomes += np.bincount(step_of(says, gates[part]) * 2 + value[part], minlength=len(outcomes))
+    return weights, outcomes
+
+
+def refining_map(outcomes: np.ndarray) -> np.ndarray:
+    """The chance of a 1 by predicted log-odds and gate: halfway between what is said and what happened."""
+    zeros, ones = outcomes.reshape(-1, 2).T
+    says = 1 / (1 + np.exp(-np.repeat(np.linspace(-8, 8, STEPS), GATES)))
+    return (says + (ones + 20 * says) / (zeros + ones + 20)) / 2
+
+
+def spelling_scores(model: Spelling, words: list[bytes]) -> np.ndarray:
+    """The log10 probability of each word's bytes and the space after it."""
+    slots, value, gates, of = contexts(words)
+    says = mixed(model.weights, log_odds(model.counts, slots), gates)
+    place = (says + 8) * (STEPS - 1) / 16
+    low = np.minimum(place.astype(np.int64), STEPS - 2)
+    chart = model.refined.reshape(STEPS, GATES)
+    one = chart[low, gates] * (low + 1 - place) + chart[low + 1, gates] * (place - low)
+    return np.bincount(of, np.log10(np.where(value == 1, one, 1 - one)), minlength=len(words))
