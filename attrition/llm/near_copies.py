@@ -6,7 +6,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
@@ -121,7 +121,8 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", thr
     Equal multisets count as one text. The others are compared if they share a
     band, at first only with one member of the band, whose links unite nearly
     all of it. What is left, pairs of different classes within a band, is then
-    compared in full, so that no link is missed however large a band is.
+    compared in full unless their shingles rule a link out, so that none is
+    missed however large a band is.
     """
     named = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
     table = stored(sign(named), "signatures")
@@ -134,7 +135,7 @@ def near_copies(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", thr
     labels = members.select("doc_id", F.col("doc_id").alias("label")).distinct()
     for step in ("first", "last", "rest"):
         labelled = members.join(labels, "doc_id")
-        pairs = rest_pairs(labelled) if step == "rest" else leader_pairs(labelled, step)
+        pairs = rest_pairs(labelled, named, threshold) if step == "rest" else leader_pairs(labelled, step)
         close = F.least("weight_a", "weight_b") >= F.greatest("weight_a", "weight_b") * threshold
         links = cut_lineage(verified(pairs.filter(close).select("a", "b").distinct(), named, threshold))
         label = lambda side: labels.select(F.col("doc_id").alias(side), F.col("label").alias(f"label_{side}"))
@@ -171,18 +172,51 @@ def leader_pairs(labelled: DataFrame, which: str) -> DataFrame:
     )
 
 
-def rest_pairs(labelled: DataFrame) -> DataFrame:
-    """All pairs of a band with different labels, found from the members outside its most common label."""
-    sizes = labelled.groupBy("band", "label").agg(F.count("*").alias("size"))
-    common = sizes.groupBy("band").agg(
-        F.max(F.struct("size", "label")).alias("top"), F.count("*").alias("labels"), F.sum("size").alias("members")
-    )
-    mixed = labelled.join(common.filter("labels > 1 and members > 3"), "band")
-    few = mixed.filter("label <> top.label").select(
-        "band", F.col("doc_id").alias("a"), F.col("weight").alias("weight_a"), F.col("label").alias("label_a")
+def shingle_rows(docs: DataFrame) -> DataFrame:
+    """``(doc_id, shingle, n)`` for every distinct shingle of each document."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part, texts in portions(batches):
+            bags = [multiset(t, SHINGLE) for t in texts]
+            of = pa.array(np.repeat(np.arange(len(bags)), [len(h) for h, _ in bags]))
+            hashes, counts = (np.concatenate(x) for x in zip(*bags, strict=True))
+            columns = [part.column("doc_id").take(of), pa.array(hashes.view(np.int64)), pa.array(counts, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", "shingle", "n"])
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.mapInArrow(listed, f"doc_id {kind}, shingle long, n long")
+
+
+def rest_pairs(labelled: DataFrame, docs: DataFrame, threshold: float) -> DataFrame:
+    """The pairs of documents with different labels in a band that can be similar enough.
+
+    Shingles are put in one order, rare ones first. The first that two texts
+    share bounds what they can have in common: no more than what comes from
+    there on in either. So only early shingles are joined, and the members of
+    a large group whose own changes come first meet nobody.
+    """
+    mixed = labelled.groupBy("band").agg(F.min("label").alias("x"), F.max("label").alias("y"), F.count("*").alias("members"))
+    open_ = cut_lineage(
+        labelled.join(mixed.filter("x < y and members > 3").select("band"), "band").select("doc_id", "weight", "label").distinct()
     )
-    others = mixed.select(
-        "band", F.col("doc_id").alias("b"), F.col("weight").alias("weight_b"), F.col("label").alias("label_b"), "top.label"
+    rows = stored(shingle_rows(docs.join(open_.select("doc_id"), "doc_id", "left_semi")), "shingles")
+    before = Window.partitionBy("doc_id").orderBy("uses", "shingle")
+    early = stored(
+        rows.join(rows.groupBy("shingle").agg(F.count("*").alias("uses")), "shingle")
+        .withColumn("ahead", F.sum("n").over(before) - F.col("n"))
+        .filter("uses > 1")
+        .join(open_, "doc_id")
+        .withColumn("common", F.col("weight") - F.col("ahead"))
+        .filter(F.col("common") >= F.col("weight") * threshold),
+        "early-shingles",
     )
-    once = (F.col("label_a") != F.col("label_b")) & ((F.col("label_b") == F.col("label")) | (F.col("a") < F.col("b")))
-    return few.join(others, "band").filter(once)
+    sizes = early.groupBy("shingle", "label").agg(F.count("*").alias("size"))
+    tops = sizes.groupBy("shingle").agg(F.max(F.struct("size", "label")).alias("top"), F.count("*").alias("labels"))
+    tops = tops.filter("labels > 1").select("shingle", F.col("top.label").alias("top"))
+    columns = ("weight", "label", "common")
+    few = early.join(tops, "shingle").filter("label <> top")
+    few = few.select("shingle", F.col("doc_id").alias("a"), *[F.col(c).alias(f"{c}_a") for c in columns], "top")
+    others = early.select(F.col("shingle").alias("same"), F.col("doc_id").alias("b"), *[F.col(c).alias(f"{c}_b") for c in columns])
+    once = (F.col("label_a") != F.col("label_b")) & ((F.col("label_b") == F.col("top")) | (F.col("a") < F.col("b")))
+    needed = (F.col("weight_a") + F.col("weight_b")) * (threshold / (1 + threshold)) - 1e-6
+    return few.join(others, (few["shingle"] == others["same"]) & once & (F.least("common_a", "common_b") >= needed))
