@@ -10,6 +10,10 @@ from tokenizers import Tokenizer
 from attrition.llm.word_cache import WordCache
 
 
+#: Words given to the tokenizer at a time: its results take far more memory than the ids.
+AT_ONCE = 4096
+
+
 @lru_cache(maxsize=1)
 def word_tokenizer(definition: str) -> WordCache:
     """Texts to little-endian 32-bit ids, for a tokenizer that drops white space between words.
@@ -22,7 +26,10 @@ def word_tokenizer(definition: str) -> WordCache:
     tokenizer.no_padding()
 
     def encode(words: list[bytes]) -> list[bytes]:
-        found = tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
+        found: list[bytes] = []
+        for start in range(0, len(words), AT_ONCE):
+            some = [w.decode() for w in words[start : start + AT_ONCE]]
+            found += [np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        return found
 
     return WordCache(encode)
