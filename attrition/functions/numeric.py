@@ -49,11 +49,13 @@ def round_half_away(c: Column | str, digits: int) -> Column:
     """Round half away from zero on the binary value: sign(x)·floor(|x|·10^d + 0.5)/10^d.
 
     Spark's round() works on the decimal text of the double and can differ in
-    the last digit; this form is reproducible in any SQL engine.
+    the last digit; this form is reproducible in any SQL engine. Scaled values
+    from 2^53 on have no fraction to round and stay as they are.
     """
     col = _col(c).cast("double")
     scale = float(10**digits)
-    return F.signum(col) * F.floor(F.abs(col) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+    rounded = F.signum(col) * F.floor(F.abs(col) * F.lit(scale) + F.lit(0.5)) / F.lit(scale)
+    return F.when(F.abs(col) * F.lit(scale) >= F.lit(2.0**53), col).otherwise(rounded)
 
 
 def sigmoid(c: Column) -> Column:

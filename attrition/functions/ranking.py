@@ -15,19 +15,16 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# About a million value-ordered buckets per group: the bucket totals stay small
-# enough for one task per group (at most this many rows), while each (group,
-# bucket) window holds only the values of one narrow slice of the range, and
-# the windows are spread over all tasks by hash partitioning.
-DEFAULT_BUCKETS = 1 << 20
+# Buckets for each doubling of a value's size. Their width is a fixed share of the value, about
+# 0.02%, so one outlier does not push all other values into one bucket.
+BUCKETS_PER_OCTAVE = 1 << 12
+# Values below this size share the buckets around zero.
+SMALLEST = 2.0**-20
 
 
-def _bucket(order: Column, lo: Column, hi: Column, n_buckets: int) -> Column:
-    width = hi - lo
-    raw = F.floor((order - lo) / width * F.lit(n_buckets))
-    return F.when(width > 0, F.least(F.greatest(raw, F.lit(0)), F.lit(n_buckets - 1))).otherwise(F.lit(0)).cast(
-        "int"
-    )
+def _bucket(order: Column, per_octave: int) -> Column:
+    size = F.log2(F.lit(1.0) + F.abs(order) / F.lit(SMALLEST))
+    return F.floor(F.signum(order) * size * F.lit(per_octave))
 
 
 def cumulative_sums(
@@ -36,26 +33,23 @@ def cumulative_sums(
     order: Sequence[str],
     measures: Sequence[str],
     descending: bool = False,
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int = BUCKETS_PER_OCTAVE,
     suffix: str = "_cum",
 ) -> DataFrame:
     """Add inclusive running sums of ``measures`` within each ``keys`` group.
 
     Rows are ordered by the ``order`` columns (ascending, or descending when
     ``descending``); the first order column must be numeric and non-null, and
-    the order columns together must be unique within a group. Adds
+    the order columns together must be unique within a group. ``n_buckets`` is
+    how many buckets each doubling of a value's size has. Adds
     ``<measure><suffix>`` (sum over this row and all rows before it) and
     ``<measure>_total`` (sum over the group).
     """
     keys = list(keys)
     order = list(order)
     first = order[0]
-    stats = df.groupBy(*keys).agg(F.min(first).alias("_lo"), F.max(first).alias("_hi"))
-    with_bucket = df.join(stats, keys, "inner") if keys else df.crossJoin(stats)
-    bucket = _bucket(F.col(first).cast("double"), F.col("_lo").cast("double"), F.col("_hi").cast("double"), n_buckets)
-    if descending:
-        bucket = F.lit(n_buckets - 1) - bucket
-    with_bucket = with_bucket.withColumn("_bucket", bucket).drop("_lo", "_hi")
+    bucket = _bucket(F.col(first).cast("double"), n_buckets)
+    with_bucket = df.withColumn("_bucket", -bucket if descending else bucket)
 
     totals = with_bucket.groupBy(*keys, "_bucket").agg(*[F.sum(m).alias(f"_b_{m}") for m in measures])
     w_prev = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -81,7 +75,7 @@ def exact_quantiles(
     value_cols: Sequence[str],
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
-    n_buckets: int = DEFAULT_BUCKETS,
+    n_buckets: int = BUCKETS_PER_OCTAVE,
 ) -> DataFrame:
     """Exact linearly interpolated quantiles of several numeric columns.
 

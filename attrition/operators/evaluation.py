@@ -86,13 +86,13 @@ def ranking_metrics(table: DataFrame, keys: Sequence[str] = GROUP) -> DataFrame:
     """Exact ROC-AUC (ties count one half) and average precision per group, from the score table."""
     above = F.col("tp") - F.col("pos")
     return table.groupBy(*keys).agg(
-        F.sum(F.col("neg") * (above + F.col("pos") / 2.0)).alias("_auc_num"),
-        F.sum(F.col("pos") * F.col("tp") / (F.col("tp") + F.col("fp"))).alias("_ap_num"),
+        F.sum(F.col("neg").cast("double") * (above + F.col("pos") / 2.0)).alias("_auc_num"),
+        F.sum(F.col("pos").cast("double") * F.col("tp") / (F.col("tp") + F.col("fp"))).alias("_ap_num"),
         F.first("P").alias("P"),
         F.first("N").alias("N"),
     ).select(
         *keys,
-        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_auc_num") / (F.col("P") * F.col("N"))).alias("roc_auc"),
+        F.when((F.col("P") > 0) & (F.col("N") > 0), F.col("_auc_num") / (F.col("P").cast("double") * F.col("N"))).alias("roc_auc"),
         F.when(F.col("P") > 0, F.col("_ap_num") / F.col("P")).alias("avg_precision"),
     )
 
@@ -296,12 +296,12 @@ def approx_roc_auc(
     cum = cumulative_sums(binned, keys, ["bin"], ["pos", "neg"], descending=True)
     above = F.col("pos_cum") - F.col("pos")
     est = cum.groupBy(*keys).agg(
-        F.sum(F.col("neg") * (above + F.col("pos") / 2.0)).alias("_num"),
-        F.sum(F.col("pos") * F.col("neg")).alias("_tied"),
+        F.sum(F.col("neg").cast("double") * (above + F.col("pos") / 2.0)).alias("_num"),
+        F.sum(F.col("pos").cast("double") * F.col("neg")).alias("_tied"),
         F.first("pos_total").alias("n_pos"),
         F.first("neg_total").alias("n_neg"),
     )
-    pn = F.col("n_pos") * F.col("n_neg")
+    pn = F.col("n_pos").cast("double") * F.col("n_neg")
     est = est.select(
         *keys,
         F.when(pn > 0, F.col("_num") / pn).alias("roc_auc"),

@@ -332,8 +332,8 @@ def correlation_matrix(num: DataFrame) -> DataFrame:
     entries = []
     for k, (a, b) in enumerate(pairs):
         denom = F.sqrt(F.col(f"sxx{k}") * F.col(f"syy{k}"))
-        corr = F.when((F.col(f"n{k}") >= 2) & (denom > 0), F.col(f"sxy{k}") / denom)
-        corr = F.least(F.greatest(corr, F.lit(-1.0)), F.lit(1.0))
+        clamped = F.least(F.greatest(F.col(f"sxy{k}") / denom, F.lit(-1.0)), F.lit(1.0))
+        corr = F.when((F.col(f"n{k}") >= 2) & (denom > 0), clamped)
         entries.append(
             F.struct(
                 F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), F.col(f"n{k}").cast("long").alias("n_pairs"), corr.alias("corr")

@@ -24,8 +24,15 @@ FIELD_ORDER = schema.SCORING_FIELDS
 
 
 def parse_json(text: Column) -> Column:
-    """Text to VARIANT; malformed or empty text gives null."""
-    return F.try_parse_json(text)
+    """Text to VARIANT; malformed or empty text gives null.
+
+    The parser stops at the end of the first value and ignores what follows.
+    So the text is parsed as the first of two elements, the second being its
+    hash, and counts only if the hash is found in its place.
+    """
+    seal = F.xxhash64(text)
+    sealed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), seal.cast("string"), F.lit("]")))
+    return F.when(F.try_variant_get(sealed, "$[1]", "bigint") == seal, F.try_variant_get(sealed, "$[0]", "variant"))
 
 
 def variant_type(v: Column) -> Column:

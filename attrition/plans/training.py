@@ -107,9 +107,13 @@ def train_gbt(spark: SparkSession, folder: str, rounds: int = 200) -> DataFrame:
 
 
 def model_home(spark: SparkSession, folder: str) -> str:
-    """Where the model trained from this dataset's customer table is kept, keyed by the table's files."""
-    files = sorted(snapshot(spark, folder).inputFiles())
-    digest = hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+    """Where the model trained from this dataset's customer table is kept, keyed by the table's files, their sizes and times.
+
+    Spark sums the files up, so a long list of them stays off the driver.
+    """
+    files = snapshot(spark, folder).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    marks = files.distinct().agg(F.count("*"), F.expr("bit_xor(xxhash64(file_path, file_size, file_modification_time))")).first()
+    digest = hashlib.sha1(repr(tuple(marks)).encode()).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/attrition/models/{digest}"
 
 

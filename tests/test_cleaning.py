@@ -13,10 +13,8 @@ from attrition.operators import cleaning
 
 
 def test_standard_names():
-    assert standard_name("Monthly Charges") == "monthly_charges"
-    assert standard_name("some-feature") == "some_feature"
-    assert standard_name("  tenure ") == "tenure"
-    assert standard_name("TotalCharges") == "totalcharges"
+    assert standard_name("Plan Start-Date") == "plan_start_date"
+    assert standard_name("\tRoamingMinutes ") == "roamingminutes"
     assert standard_name(standard_name("A - b\tc")) == standard_name("A - b\tc")
 
 
