@@ -1,8 +1,10 @@
 """Streaming jobs over the scoring request table, each run to completion.
 
 Each job reads ``score_events`` as a stream, processes everything available,
-stops, and returns its final table. Checkpoints and outputs go in a fresh run
-folder under the session's checkpoint folder.
+stops, and returns its final table. With an ``output_dir``, a job goes on where
+its last run with that folder stopped; otherwise it starts in a fresh folder
+under the session's checkpoint folder. ``max_files`` limits the files of a
+micro-batch, so that a backlog is worked off in parts.
 """
 
 from __future__ import annotations
@@ -15,29 +17,37 @@ from attrition.sources.tables import stream_path
 from attrition.streaming import scoring_stream as ss
 
 
-def score_event_stream(spark: SparkSession, folder: str) -> DataFrame:
+def score_event_stream(
+    spark: SparkSession, folder: str, output_dir: str | None = None, max_files: int | None = None
+) -> DataFrame:
     """Valid events scored exactly once; invalid ones quarantined beside them."""
-    out = run_folder(spark, "score_event_stream")
-    ss.score_event_stream(spark, stream_path(folder, "score_events"), fixed_model(spark, folder), out)
+    out = output_dir or run_folder(spark, "score_event_stream")
+    ss.score_event_stream(spark, stream_path(folder, "score_events"), fixed_model(spark, folder), out, max_files)
     return ss.read_scores(spark, out).select(
         "event_id", "received_at", "customer_ref", "threshold", "churn_probability", "churn_prediction", "churn_label"
     )
 
 
-def latest_customer_score(spark: SparkSession, folder: str) -> DataFrame:
-    out = run_folder(spark, "latest_customer_score")
-    table = ss.latest_customer_scores(spark, stream_path(folder, "score_events"), fixed_model(spark, folder), out)
+def latest_customer_score(
+    spark: SparkSession, folder: str, output_dir: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    out = output_dir or run_folder(spark, "latest_customer_score")
+    table = ss.latest_customer_scores(spark, stream_path(folder, "score_events"), fixed_model(spark, folder), out, max_files)
     return ss.read_latest(spark, table)
 
 
-def stream_reject_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return ss.reject_counts(spark, stream_path(folder, "score_events"), run_folder(spark, "stream_reject_counts"))
+def stream_reject_counts(
+    spark: SparkSession, folder: str, output_dir: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    return ss.reject_counts(spark, stream_path(folder, "score_events"), output_dir or run_folder(spark, "stream_reject_counts"), max_files)
 
 
-def stream_hourly_scoring_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return ss.hourly_scoring_summary(
-        spark, stream_path(folder, "score_events"), fixed_model(spark, folder), run_folder(spark, "stream_hourly_scoring_summary")
-    )
+def stream_hourly_scoring_summary(
+    spark: SparkSession, folder: str, output_dir: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    out = output_dir or run_folder(spark, "stream_hourly_scoring_summary")
+    source = stream_path(folder, "score_events")
+    return ss.hourly_scoring_summary(spark, source, fixed_model(spark, folder), out, max_files_per_trigger=max_files)
 
 
 def stream_event_time_hourly(spark: SparkSession, folder: str) -> DataFrame:

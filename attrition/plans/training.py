@@ -130,7 +130,8 @@ def train_churn_models(
 
     The winner is saved with its preprocessing as one PipelineModel under
     ``<output_dir>/model``; a reloaded copy must reproduce its held-out
-    probabilities exactly. The run is upserted into ``<output_dir>/run_history``.
+    probabilities exactly. The run is upserted into ``<output_dir>/run_history``,
+    or without one into the history that all runs share.
     """
     out = output_dir or run_folder(spark, "train_churn_models")
     train, test = _split(spark, folder)
@@ -164,7 +165,7 @@ def train_churn_models(
     diff = again.exceptAll(saved).unionByName(saved.exceptAll(again))
     if not diff.isEmpty():
         raise RuntimeError("reloaded model does not reproduce its held-out scores")
-    append_run_history(run_summary(metrics), f"{out}/run_history")
+    append_run_history(run_summary(metrics), f"{output_dir or f'{checkpoint_root(spark)}/attrition'}/run_history")
     models[best].write().overwrite().save(f"{model_home(spark, folder)}/model")
     log.info("train_churn_models: saved %s to %s", best, path)
     return board.select("model_name", "accuracy", "precision", "recall", "f1", "roc_auc", "is_best")

@@ -1,20 +1,23 @@
 """The scoring request stream: exactly-once scores, rejects, counts and hourly summaries.
 
-The stream is read from a folder of Parquet files in arrival order. Redelivered
-events (same event id, same row) are dropped within a watermark on the
-arrival time, so dedup state stays bounded. Every job runs the same stateless
-contract check and fixed-model score as the batch jobs.
+The stream is read from a folder of Parquet files. Each micro-batch leaves out
+the events that an earlier one had, so redeliveries count once and late first
+deliveries are never lost. Every job runs the same stateless contract check and
+fixed-model score as the batch jobs.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition.functions.numeric import round_half_away
 from attrition.operators import events as ev
 from attrition.operators.scoring import LinearChurnModel
-from attrition.streaming.sinks import final_watermark, latest_by_key, read_batches, run_available_now, write_batch
+from attrition.session import path_exists
+from attrition.streaming.sinks import latest_by_key, new_events, read_batches, run_available_now, write_batch
 
 EVENT_SCHEMA = (
     "event_id bigint, received_at timestamp, sent_at timestamp, customer_ref string, "
@@ -24,6 +27,7 @@ SCORE_SCHEMA = (
     "event_id bigint, received_at timestamp, customer_ref string, channel string, threshold double, "
     "churn_probability double, churn_prediction int, churn_label string"
 )
+HOURS_SCHEMA = "window_start timestamp, events bigint, valid bigint, flagged bigint, newest timestamp"
 REJECT_SCHEMA = "event_id bigint, received_at timestamp, channel string, field string, type string"
 
 
@@ -35,9 +39,24 @@ def read_events(spark: SparkSession, source: str, max_files_per_trigger: int | N
     return reader.parquet(source)
 
 
-def distinct_event_stream(events: DataFrame, delay: str = "1 hour") -> DataFrame:
-    """Drop redelivered event ids; state is kept only within the arrival-time watermark."""
-    return events.withWatermark("received_at", delay).dropDuplicatesWithinWatermark(["event_id"])
+def run_on_new_events(
+    spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None, handle: Callable[[DataFrame, int], None]
+) -> None:
+    """Call ``handle`` with the new events of each micro-batch, until all available files are read.
+
+    The checkpoint and the ids seen are kept in ``out``: a later run with the
+    same folder goes on where this one stopped.
+    """
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        fresh = new_events(batch, batch_id, f"{out}/_seen")
+        try:
+            handle(fresh, batch_id)
+        finally:
+            fresh.unpersist()
+
+    events = read_events(spark, source, max_files_per_trigger)
+    run_available_now(events.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
 
 
 def score_event_stream(
@@ -49,18 +68,14 @@ def score_event_stream(
     micro-batch, and keeps its checkpoint in ``<out>/_checkpoint``; restarting
     with the same ``out`` resumes where the last run stopped.
     """
-    checked = ev.with_checks(distinct_event_stream(read_events(spark, source, max_files_per_trigger)))
     scores_path, rejects_path = f"{out}/scores", f"{out}/rejects"
 
-    def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            write_batch(ev.scored_events(batch, model), batch_id, scores_path)
-            write_batch(ev.violations(batch.where(~F.col("_valid")), ("event_id", "received_at", "channel")), batch_id, rejects_path)
-        finally:
-            batch.unpersist()
+    def write(events: DataFrame, batch_id: int) -> None:
+        checked = ev.with_checks(events)
+        write_batch(ev.scored_events(checked, model), batch_id, scores_path)
+        write_batch(ev.violations(checked.where(~F.col("_valid")), ("event_id", "received_at", "channel")), batch_id, rejects_path)
 
-    run_available_now(checked.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
+    run_on_new_events(spark, source, out, max_files_per_trigger, write)
     return scores_path, rejects_path
 
 
@@ -82,15 +97,16 @@ def latest_customer_scores(
     the candidate with the latest (received_at, event_id), so a late or
     redelivered event never replaces a newer score.
     """
-    checked = ev.with_checks(distinct_event_stream(read_events(spark, source, max_files_per_trigger)))
     table = f"{out}/latest"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        scored = ev.scored_events(batch, model).where(F.col("customer_ref").isNotNull())
+        scored = ev.scored_events(ev.with_checks(batch), model).where(F.col("customer_ref").isNotNull())
         reduced = latest_by_key(scored, ["customer_ref"], ["received_at", "event_id"], ["churn_probability", "churn_prediction"])
         write_batch(reduced, batch_id, table)
 
-    run_available_now(checked.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
+    # a redelivery cannot change which score is the latest, so none is looked for
+    events = read_events(spark, source, max_files_per_trigger)
+    run_available_now(events.writeStream.foreachBatch(sink), f"{out}/_checkpoint")
     return table
 
 
@@ -103,18 +119,15 @@ def read_latest(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def _running_aggregate(agg_stream: DataFrame, keys: list[str], out: str):
-    """Run a streaming aggregation in update mode; each batch appends the groups it changed.
-
-    Returns the change-log path and the query (for its final watermark).
-    """
+def _running_aggregate(agg_stream: DataFrame, out: str) -> str:
+    """Run a streaming aggregation in update mode; each batch appends the groups it changed."""
     table = f"{out}/changes"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.withColumn("_version", F.lit(batch_id).cast("long")), batch_id, table)
 
-    query = run_available_now(agg_stream.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint")
-    return table, query
+    run_available_now(agg_stream.writeStream.outputMode("update").foreachBatch(sink), f"{out}/_checkpoint")
+    return table
 
 
 def _current(spark: SparkSession, table: str, keys: list[str], values: list[str], schema: str) -> DataFrame:
@@ -122,54 +135,78 @@ def _current(spark: SparkSession, table: str, keys: list[str], values: list[str]
     return latest_by_key(changes, keys, ["_version"], values).drop("_version")
 
 
-def reject_counts(spark: SparkSession, source: str, out: str) -> DataFrame:
-    """Running count of distinct rejected events per channel, field and violation type."""
-    checked = ev.with_checks(distinct_event_stream(read_events(spark, source)))
-    counts = ev.violations(checked, ("channel",)).groupBy("channel", "field", "type").agg(F.count(F.lit(1)).alias("events"))
-    table, _ = _running_aggregate(counts, ["channel", "field", "type"], out)
-    return _current(
-        spark, table, ["channel", "field", "type"], ["events"],
-        "channel string, field string, type string, events bigint, _version bigint",
-    )
+def reject_counts(spark: SparkSession, source: str, out: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Running count of distinct rejected events per channel, field and violation type.
+
+    Each micro-batch appends the counts of its new events; the table is their sum.
+    """
+    keys = ("channel", "field", "type")
 
+    def write(events: DataFrame, batch_id: int) -> None:
+        found = ev.violations(ev.with_checks(events), ("channel",))
+        write_batch(found.groupBy(*keys).agg(F.count(F.lit(1)).alias("events")), batch_id, f"{out}/counts")
 
-def hourly_scoring_summary(spark: SparkSession, source: str, model: LinearChurnModel, out: str, delay: str = "1 hour") -> DataFrame:
+    run_on_new_events(spark, source, out, max_files_per_trigger, write)
+    counts = read_batches(spark, f"{out}/counts", "channel string, field string, type string, events bigint")
+    return counts.groupBy(*keys).agg(F.sum("events").alias("events"))
+
+
+def hourly_scoring_summary(
+    spark: SparkSession,
+    source: str,
+    model: LinearChurnModel,
+    out: str,
+    delay: str = "1 hour",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
     """Per UTC arrival hour: events, valid, flagged and flagged percentage.
 
-    The watermark on the arrival time bounds both the dedup state and the open
-    hourly windows; an hour's row is final once the watermark passes its end.
-    """
-    checked = ev.with_checks(distinct_event_stream(read_events(spark, source), delay))
-    outcomes = ev.event_outcomes(checked, model)
-    hourly = outcomes.groupBy(F.window("received_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("events"),
-        F.count_if("valid").alias("valid"),
-        F.count_if(F.col("valid") & (F.col("churn_prediction") == 1)).alias("flagged"),
-    ).select(F.col("w.start").alias("window_start"), "events", "valid", "flagged")
-    table, query = _running_aggregate(hourly, ["window_start"], out)
-    cur = _current(
-        spark, table, ["window_start"], ["events", "valid", "flagged"],
-        "window_start timestamp, events bigint, valid bigint, flagged bigint, _version bigint",
-    ).withColumn("flagged_pct", F.when(F.col("valid") > 0, round_half_away(F.col("flagged") * 100.0 / F.col("valid"), 2)))
-    emit_closed_hours(spark, cur, final_watermark(query), f"{out}/closed_hours")
-    return cur
-
-
-def emit_closed_hours(spark: SparkSession, current: DataFrame, watermark: str | None, path: str) -> None:
-    """Append each hour to the closed-hours feed once, when the watermark has passed its end.
-
-    An hour behind the watermark can no longer change, because later events
-    for it are dropped as late; hours already in the feed are never written again.
+    Each micro-batch appends the counts of its new events; the table is their
+    sum. Hours that ended ``delay`` before the newest arrival are then emitted
+    to ``<out>/closed_hours``, each once. Events that arrive even later still
+    count in the table.
     """
-    if watermark is None:
+    parts, feed = f"{out}/hours", f"{out}/closed_hours"
+
+    def write(events: DataFrame, batch_id: int) -> None:
+        hourly = ev.event_outcomes(ev.with_checks(events), model).groupBy(
+            F.date_trunc("hour", "received_at").alias("window_start")
+        )
+        counts = hourly.agg(
+            F.count(F.lit(1)).alias("events"),
+            F.count_if("valid").alias("valid"),
+            F.count_if(F.col("valid") & (F.col("churn_prediction") == 1)).alias("flagged"),
+            F.max("received_at").alias("newest"),
+        )
+        write_batch(counts, batch_id, parts)
+        emit_closed_hours(spark, parts, feed, batch_id, delay)
+
+    run_on_new_events(spark, source, out, max_files_per_trigger, write)
+    return summed_hours(read_batches(spark, parts, HOURS_SCHEMA)).drop("newest")
+
+
+def summed_hours(parts: DataFrame) -> DataFrame:
+    """One row per hour from the counts of all micro-batches."""
+    sums = [F.sum(c).alias(c) for c in ("events", "valid", "flagged")]
+    share = round_half_away(F.col("flagged") * 100.0 / F.col("valid"), 2)
+    return (
+        parts.groupBy("window_start")
+        .agg(*sums, F.max("newest").alias("newest"))
+        .withColumn("flagged_pct", F.when(F.col("valid") > 0, share))
+    )
+
+
+def emit_closed_hours(spark: SparkSession, parts: str, feed: str, batch_id: int, delay: str) -> None:
+    """Append the hours that have closed since the last micro-batch to the feed."""
+    hours = summed_hours(read_batches(spark, parts, HOURS_SCHEMA))
+    newest = hours.agg(F.max("newest")).first()[0]
+    if newest is None:
         return
-    closed = current.where(F.col("window_start") + F.expr("INTERVAL 1 HOUR") <= F.to_timestamp(F.lit(watermark)))
-    try:
-        done = spark.read.parquet(path).select("window_start")
+    closed = hours.where(F.col("window_start") + F.expr(f"INTERVAL 1 HOUR + INTERVAL {delay}") <= F.lit(newest)).drop("newest")
+    if path_exists(spark, feed):
+        done = spark.read.parquet(feed).where(F.col("batch_id") != batch_id).select("window_start")
         closed = closed.join(done, "window_start", "left_anti")
-    except Exception:
-        pass
-    closed.write.mode("append").parquet(path)
+    write_batch(closed, batch_id, feed)
 
 
 def event_time_hourly(spark: SparkSession, source: str, out: str, lateness: str = "24 hours") -> DataFrame:
@@ -184,7 +221,7 @@ def event_time_hourly(spark: SparkSession, source: str, out: str, lateness: str
     hourly = deduped.groupBy(F.window("sent_at", "1 hour").alias("w")).agg(F.count(F.lit(1)).alias("requests")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "requests"
     )
-    table, _ = _running_aggregate(hourly, ["window_start"], out)
+    table = _running_aggregate(hourly, out)
     return _current(
         spark, table, ["window_start"], ["window_end", "requests"],
         "window_start timestamp, window_end timestamp, requests bigint, _version bigint",

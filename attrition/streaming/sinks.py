@@ -12,26 +12,44 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from attrition.session import path_exists
 
-def write_batch(df: DataFrame, batch_id: int, path: str) -> None:
+
+def write_batch(df: DataFrame, batch_id: int, path: str, *within: str) -> None:
     """Write one micro-batch into its own partition, replacing it if replayed."""
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
+        .partitionBy("batch_id", *within)
         .parquet(path)
     )
 
 
 def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All rows written by :func:`write_batch`, without the batch column."""
-    try:
-        return spark.read.parquet(path).drop("batch_id")
-    except Exception:
-        if schema is None:
-            raise
+    """All rows written by :func:`write_batch`, without the batch column; none if nothing was written yet."""
+    if schema is not None and not path_exists(spark, path):
         return spark.createDataFrame([], schema)
+    return spark.read.parquet(path).drop("batch_id")
+
+
+def new_events(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """The events of a micro-batch that no earlier one had, with their arrival ``day``; their ids are kept under ``path``.
+
+    A redelivery repeats an event exactly, so its arrival time too: ids are kept
+    by arrival day, and only the batch's own days are read. An event that
+    arrives for the first time counts however late it is. What an interrupted
+    attempt at the same batch recorded is left out and written anew.
+    """
+    spark = batch.sparkSession
+    rows = batch.distinct().withColumn("day", F.to_date("received_at"))
+    if path_exists(spark, path):
+        first, last = rows.agg(F.min("day"), F.max("day")).first()
+        seen = spark.read.parquet(path).where((F.col("batch_id") != batch_id) & F.col("day").between(first, last))
+        rows = rows.join(seen.select("day", "event_id"), ["day", "event_id"], "left_anti")
+    rows = rows.persist()
+    write_batch(rows.select("event_id", "day"), batch_id, path, "day")
+    return rows
 
 
 def latest_by_key(changes: DataFrame, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
@@ -53,8 +71,3 @@ def run_available_now(writer, checkpoint: str):
         raise query.exception()
     return query
 
-
-def final_watermark(query) -> str | None:
-    """The event-time watermark the query reached, as an ISO timestamp, if it has one."""
-    progress = query.lastProgress or {}
-    return (progress.get("eventTime") or {}).get("watermark")

@@ -85,3 +85,25 @@ def test_closed_hours_are_emitted_once(spark, sf001, scratch):
     closed = spark.read.parquet(f"{scratch}/out/closed_hours")
     assert closed.count() == closed.select("window_start").distinct().count() > 0
     assert final.count() >= first.count()
+
+
+def test_late_first_deliveries_count_in_every_stream(spark, odd, scratch):
+    """Files out of arrival order, one per micro-batch and with a stop midway, give what a batch job gives."""
+    from attrition.plans import streams
+
+    folder = f"{scratch}/tables"
+    table = read_table(spark, odd, "score_events")
+    read_table(spark, odd, "score_weights").write.parquet(f"{folder}/score_weights.parquet")
+    part = F.pmod(F.xxhash64("event_id"), F.lit(2))
+    once = events.with_checks(events.distinct_events(table))
+    model = fixed_model(spark, odd)
+    jobs = {"scores": streams.score_event_stream, "hours": streams.stream_hourly_scoring_summary}
+    for i in range(2):
+        table.where(part == i).coalesce(1).write.mode("append").parquet(f"{folder}/score_events.parquet")
+        table.where(part == 0).limit(50).coalesce(1).write.mode("append").parquet(f"{folder}/score_events.parquet")
+        got = {name: job(spark, folder, f"{scratch}/{name}", 1) for name, job in jobs.items()}
+    expected = events.scored_events(once, model)
+    assert got["scores"].select("event_id").exceptAll(expected.select("event_id")).count() == 0
+    assert got["scores"].count() == expected.count()
+    hours = got["hours"].agg(F.sum("events"), F.sum("valid")).first()
+    assert tuple(hours) == (once.count(), expected.count())
