@@ -10,21 +10,23 @@ from attrition.llm.shingles import mix
 
 #: How many earlier characters of the word each predictor sees.
 ORDERS = (1, 2, 3, 4, 6)
-#: Contexts that a predictor tells apart.
-SLOTS = 1 << 19
+#: Places where the contexts of a predictor may start. The nodes of a byte, one for each
+#: beginning of its bits, follow the start; each has a cell for 0 and one for 1.
+STARTS = 1 << 19
+CELLS = 2 * (STARTS + 256)
 #: Sets of weights: one for each bit of a byte, at the first, second, third and later bytes.
 GATES = 32
 #: Steps of the refining map between log-odds of -8 and 8.
 STEPS = 33
-#: Bits that share one update of the weights.
-UPDATE = 1 << 16
+#: Bytes that share one update of the weights.
+UPDATE = 1 << 13
 
 
 @dataclass
 class Spelling:
-    """A trained model. ``counts`` has, by predictor and context, how many bits were 0 and 1."""
+    """A trained model. ``odds`` has, by predictor and node, the log-odds of a 1."""
 
-    counts: np.ndarray
+    odds: np.ndarray
     weights: np.ndarray
     refined: np.ndarray
 
@@ -32,67 +34,83 @@ class Spelling:
 def contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The bits of the words, each ended by a space, with what predicts them.
 
-    Returns the context of every predictor (a row each), the bits, their
-    gates, and the index of their word.
+    Returns the cell of every bit for each predictor, the bits, the group of
+    gates that their byte has, and where each word begins. Bits have a row for
+    each byte.
     """
     data = np.frombuffer(b" ".join([*words, b""]), dtype=np.uint8).astype(np.uint64)
-    sizes = np.array([len(w) + 1 for w in words])
-    of = np.repeat(np.arange(len(words)), sizes)
-    place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    bit = np.arange(8, dtype=np.uint64)
-    partial = (np.uint64(1) << bit) | (data[:, None] >> (np.uint64(8) - bit))
-    value = ((data[:, None] >> (np.uint64(7) - bit)) & np.uint64(1)).astype(np.int64)
+    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 1
+    begins = np.cumsum(sizes) - sizes
+    place = np.arange(len(data)) - np.repeat(begins, sizes)
+    shifts = np.arange(8, dtype=np.uint64)
+    node = (np.uint64(1) << shifts) | (data[:, None] >> (np.uint64(8) - shifts))
+    value = ((data[:, None] >> (np.uint64(7) - shifts)) & np.uint64(1)).astype(np.int64)
+    cell = 2 * node.astype(np.int64) + value
     seen = np.zeros(len(data), dtype=np.uint64)
-    slots = []
+    cells = []
     for back in range(1, max(ORDERS) + 1):
         earlier = np.where(place >= back, np.roll(data, back), np.uint64(0))
         seen = (seen << np.uint64(8)) | earlier
         if back in ORDERS:
-            slots.append((mix((seen << np.uint64(8))[:, None] + partial) % np.uint64(SLOTS)).astype(np.int64).ravel())
-    gates = (np.minimum(place, 3) * 8)[:, None] + np.arange(8)
-    return np.stack(slots), value.ravel(), gates.ravel(), np.repeat(of, 8)
+            start = (mix(seen + np.uint64(1)) & np.uint64(STARTS - 1)).astype(np.int64)
+            cells.append(2 * start[:, None] + cell)
+    return np.stack(cells), value, np.minimum(place, 3), begins
 
 
-def count_bits(words: list[bytes]) -> np.ndarray:
-    """How often each bit value follows each context of each predictor."""
-    slots, value, _, _ = contexts(words)
-    return np.stack([np.bincount(row * 2 + value, minlength=2 * SLOTS) for row in slots]).astype(np.int32)
+def no_counts() -> np.ndarray:
+    return np.zeros((len(ORDERS), CELLS), dtype=np.int32)
 
 
-def log_odds(counts: np.ndarray, slots: np.ndarray, known: np.ndarray | None = None) -> np.ndarray:
-    """What each predictor says of a bit being 1. ``known``: the bits, if they are counted and must not help."""
-    zeros, ones = (np.stack([c[s * 2 + v] for c, s in zip(counts, slots, strict=True)]) for v in (0, 1))
-    if known is not None:
-        zeros, ones = zeros - (known == 0), ones - (known == 1)
-    return np.clip(np.log((ones + 0.4) / (zeros + 0.4)), -8, 8)
+def count_bits(words: list[bytes], counts: np.ndarray) -> None:
+    """Add to ``counts`` how often each bit value follows each context of each predictor."""
+    for row, cells in zip(counts, contexts(words)[0], strict=True):
+        np.add.at(row, cells.ravel(), np.int32(1))
 
 
-def mixed(weights: np.ndarray, odds: np.ndarray, gates: np.ndarray) -> np.ndarray:
-    """The combined log-odds, with the weights that the gates choose."""
-    return np.clip(np.einsum("kn,nk->n", odds, weights[gates]), -8, 8)
+def log_odds(counts: np.ndarray) -> np.ndarray:
+    """What each predictor says at each node of a bit being 1."""
+    return _log_odds(counts[:, 0::2], counts[:, 1::2])
+
+
+def left_out_odds(counts: np.ndarray) -> np.ndarray:
+    """The same at each cell for a bit that is counted there, without the help of that bit."""
+    zeros, ones = counts[:, 0::2], counts[:, 1::2]
+    without = np.empty(counts.shape, dtype=np.float32)
+    without[:, 0::2] = _log_odds(np.maximum(zeros - 1, 0), ones)
+    without[:, 1::2] = _log_odds(zeros, np.maximum(ones - 1, 0))
+    return without
 
 
-def step_of(odds: np.ndarray, gates: np.ndarray) -> np.ndarray:
-    return np.round((odds + 8) * (STEPS - 1) / 16).astype(np.int64) * GATES + gates
+def _log_odds(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
+    return np.clip(np.log((ones + np.float32(0.4)) / (zeros + np.float32(0.4))), -8, 8).astype(np.float32)
+
+
+def mixed(weights: np.ndarray, odds: list[np.ndarray], group: np.ndarray) -> np.ndarray:
+    """The combined log-odds, with the weights that the gates choose."""
+    chosen = weights.astype(np.float32).T.reshape(len(ORDERS), -1, 8)
+    return np.clip(sum(row * own[group] for row, own in zip(odds, chosen, strict=True)), -8, 8)
 
 
-def learn_weights(counts: np.ndarray, words: list[bytes], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def learn_weights(left_out: np.ndarray, words: list[bytes], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Go through the words once, adjusting the weights to the error of each prediction.
 
     Returns them with the outcomes by predicted log-odds and gate, as rows of
     zeros and ones, which show where the mixture is over- or underconfident.
     """
-    slots, value, gates, _ = contexts(words)
-    odds = log_odds(counts, slots, value)
+    cells, values, groups, _ = contexts(words)
     outcomes = np.zeros(2 * STEPS * GATES, dtype=np.int64)
-    for start in range(0, len(value), UPDATE):
+    for start in range(0, len(values), UPDATE):
         part = slice(start, start + UPDATE)
-        says = mixed(weights, odds[:, part], gates[part])
-        error = value[part] - 1 / (1 + np.exp(-says))
-        share = np.bincount(gates[part], minlength=GATES) + 1
-        steps = [np.bincount(gates[part], error * row, minlength=GATES) / share for row in odds[:, part]]
+        value, group = values[part], groups[part]
+        odds = [row.take(own[part]) for row, own in zip(left_out, cells, strict=True)]
+        says = mixed(weights, odds, group)
+        error = value - 1 / (1 + np.exp(-says))
+        gates = (group[:, None] * 8 + np.arange(8)).ravel()
+        share = np.bincount(gates, minlength=GATES) + 1
+        steps = [np.bincount(gates, (error * row).ravel(), minlength=GATES) / share for row in odds]
         weights = weights + 0.2 * np.stack(steps, axis=1)
-        outcomes += np.bincount(step_of(says, gates[part]) * 2 + value[part], minlength=len(outcomes))
+        step = np.round((says + 8) * ((STEPS - 1) / 16)).astype(np.int64).ravel()
+        outcomes += np.bincount((step * GATES + gates) * 2 + value.ravel(), minlength=len(outcomes))
     return weights, outcomes
 
 
@@ -105,10 +123,12 @@ def refining_map(outcomes: np.ndarray) -> np.ndarray:
 
 def spelling_scores(model: Spelling, words: list[bytes]) -> np.ndarray:
     """The log10 probability of each word's bytes and the space after it."""
-    slots, value, gates, of = contexts(words)
-    says = mixed(model.weights, log_odds(model.counts, slots), gates)
-    place = (says + 8) * (STEPS - 1) / 16
+    cells, value, group, begins = contexts(words)
+    says = mixed(model.weights, [row.take(own >> 1) for row, own in zip(model.odds, cells, strict=True)], group)
+    place = (says + 8) * ((STEPS - 1) / 16)
     low = np.minimum(place.astype(np.int64), STEPS - 2)
-    chart = model.refined.reshape(STEPS, GATES)
-    one = chart[low, gates] * (low + 1 - place) + chart[low + 1, gates] * (place - low)
-    return np.bincount(of, np.log10(np.where(value == 1, one, 1 - one)), minlength=len(words))
+    at = low * GATES + group[:, None] * 8 + np.arange(8)
+    below, above = model.refined.take(at), model.refined.take(at + GATES)
+    one = below + (above - below) * (place - low)
+    chances = np.where(value == 1, one, 1 - one).prod(axis=1)
+    return np.add.reduceat(np.log10(chances), begins)
