@@ -18,8 +18,6 @@ from attrition import schema
 from attrition.functions.numeric import parse_decimal, round_half_away, sigmoid
 from attrition.functions.text import norm
 
-MAX_WEIGHT_ROWS = 10_000
-
 
 @dataclass
 class LinearChurnModel:
@@ -28,17 +26,10 @@ class LinearChurnModel:
     levels: dict[tuple[str, str], float] = field(default_factory=dict)
 
     @classmethod
-    def from_table(cls, weights: DataFrame, max_rows: int = MAX_WEIGHT_ROWS) -> "LinearChurnModel":
-        """Load (feature, level, weight) rows; refuses tables above ``max_rows`` rows.
-
-        The limit makes the driver read at most ``max_rows + 1`` rows, so an
-        unexpectedly large table fails fast instead of flooding the driver.
-        """
-        rows = weights.select("feature", "level", "weight").limit(max_rows + 1).collect()
-        if len(rows) > max_rows:
-            raise ValueError(f"weight table has more than {max_rows} rows; not a linear scoring model")
+    def from_table(cls, weights: DataFrame) -> "LinearChurnModel":
+        """Load (feature, level, weight) rows: the model's parameters, one for each field or level that it knows."""
         model = cls()
-        for r in rows:
+        for r in weights.select("feature", "level", "weight").collect():
             feat = r["feature"].strip().lower()
             if feat == "intercept":
                 model.intercept += r["weight"]
@@ -57,15 +48,11 @@ class LinearChurnModel:
             x = value(f).cast("double")
             missing = missing | x.isNull() | F.isnan(x)
             total = total + F.lit(self.numeric.get(f, 0.0)) * x
-        by_field: dict[str, list[tuple[str, float]]] = {}
+        by_field: dict[str, list[Column]] = {}
         for (f, level), w in self.levels.items():
-            by_field.setdefault(f, []).append((level, w))
+            by_field.setdefault(f, []).extend((F.lit(level), F.lit(w)))
         for f, pairs in by_field.items():
-            n = norm(value(f))
-            expr = None
-            for level, w in pairs:
-                expr = F.when(n == level, F.lit(w)) if expr is None else expr.when(n == level, F.lit(w))
-            total = total + expr.otherwise(F.lit(0.0))
+            total = total + F.coalesce(F.create_map(*pairs)[norm(value(f))], F.lit(0.0))
         return F.when(~missing, total)
 
 
@@ -84,12 +71,6 @@ def probability(model: LinearChurnModel, value) -> Column:
     return sigmoid(model.log_odds(value))
 
 
-def score_columns(model: LinearChurnModel, value, threshold: Column | float = schema.DEFAULT_THRESHOLD) -> dict[str, Column]:
-    """Scores computed inline; prefer a materialised probability column when scoring many rows."""
-    t = threshold if isinstance(threshold, Column) else F.lit(float(threshold))
-    return decision_columns(probability(model, value), t)
-
-
 def score_table(df: DataFrame, model: LinearChurnModel, threshold: float = schema.DEFAULT_THRESHOLD) -> DataFrame:
     """Score every row of a customer table; one row out per row in, no dedup.
 
