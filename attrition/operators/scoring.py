@@ -71,11 +71,8 @@ def probability(model: LinearChurnModel, value) -> Column:
     return sigmoid(model.log_odds(value))
 
 
-def score_table(df: DataFrame, model: LinearChurnModel, threshold: float = schema.DEFAULT_THRESHOLD) -> DataFrame:
-    """Score every row of a customer table; one row out per row in, no dedup.
-
-    Names are lower-cased; totalcharges text is read as a decimal numeral.
-    """
+def with_probability(df: DataFrame, model: LinearChurnModel) -> DataFrame:
+    """A customer table with lower-case names and ``_p``, each row's unrounded probability; totalcharges may be text."""
     lowered = df.toDF(*[c.lower() for c in df.columns])
 
     def value(f: str) -> Column:
@@ -83,8 +80,13 @@ def score_table(df: DataFrame, model: LinearChurnModel, threshold: float = schem
             return parse_decimal(F.col(f))
         return F.col(f)
 
-    with_p = lowered.withColumn("_p", probability(model, value))
-    return with_p.withColumns(decision_columns(F.col("_p"), F.lit(float(threshold)))).drop("_p")
+    return lowered.withColumn("_p", probability(model, value))
+
+
+def score_table(df: DataFrame, model: LinearChurnModel, threshold: float = schema.DEFAULT_THRESHOLD) -> DataFrame:
+    """Score every row of a customer table; one row out per row in, no dedup."""
+    scored = with_probability(df, model)
+    return scored.withColumns(decision_columns(F.col("_p"), F.lit(float(threshold)))).drop("_p")
 
 
 def scoring_summary(scored: DataFrame, group: list[str] | None = None) -> DataFrame:
