@@ -198,6 +198,20 @@ def test_text_scores(spark):
     assert sum(rows[i].score - rows[i].base_score for i in held_out) > 0
 
 
+def test_text_scores_read_whole_texts(spark):
+    """Made-up texts: word order counts, and what a text repeats becomes likely within it."""
+    held_out = [i for i in range(400) if zlib.crc32(str(i).encode()) % 10 == 0]
+    usual = " ".join(WORDS * 5)
+    new = "quorv zimbelt okrafune wyxid "
+    texts = dict.fromkeys(range(400), usual) | dict(
+        zip(held_out, [usual, " ".join(sorted(usual.split())), new, new * 20], strict=False)
+    )
+    rows = by_id(text_scores.score_texts(spark.createDataFrame(list(texts.items()), "doc_id long, text string")))
+    ordered, mixed, once, often = (rows[i].score for i in held_out[:4])
+    assert ordered > mixed / 3
+    assert often > 5 * once
+
+
 @pytest.mark.parametrize(
     "operator",
     [
