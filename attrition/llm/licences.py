@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,15 +59,41 @@ KNOWN = [
 ]
 
 
+#: Full texts, a file for each SPDX identifier.
+TEXTS = Path(__file__).parent / "licence_texts"
+TERMS_END = "END OF TERMS AND CONDITIONS"
+
+#: A line that says who holds the rights since when; the terms themselves may also have a line that starts with "copyright".
+RIGHTS_LINE = (
+    "(?m)^[^\\p{L}\\n(©]*(?:copyright\\s(?!(?:holder|owner|notice|law|licen[cs]e|statement|interest|disclaimer|permission"
+    "|treat|and|or|in|to|on|for|is|as|by)s?\\b)|\\(c\\)(?=.*(?:copyright|\\b\\d{4}\\b))|©).*$|^\\W*all rights reserved\\W*$"
+)
+
+
+def full_texts() -> list[tuple[str, str]]:
+    """The full licences by SPDX identifier, also without their title and without the advice after their terms."""
+    found = []
+    for path in sorted(TEXTS.glob("*.txt")):
+        text = path.read_text(encoding="utf-8").strip()
+        terms = text.partition(TERMS_END)[0] + TERMS_END if TERMS_END in text else text
+        found += [(path.stem, form) for whole in (text, terms) for form in (whole, whole.partition("\n\n")[2])]
+    return found
+
+
 def canonical(text: Column) -> Column:
     """The text without copyright lines, in lower case, with one spelling of each term and single spaces.
 
     Line breaks stay, so that the result can be cut into lines.
     """
     plain = F.lower(whole_text(text))
-    plain = F.regexp_replace(plain, "(?m)^[^\\p{L}\\n(©]*(?:copyright\\s|\\(c\\)|©).*$", "")
+    plain = F.regexp_replace(plain, RIGHTS_LINE, "")
     for other, usual in EQUIVALENT.items():
-        plain = F.replace(plain, F.lit(other), F.lit(usual))
+        first, _, rest = other.partition(" ")
+        if rest:  # a line may break within the term
+            new = first + "$1" + usual.removeprefix(first + " ") if usual.startswith(first + " ") else usual + "$1"
+            plain = F.regexp_replace(plain, f"{re.escape(first)}(\\s+){re.escape(rest)}", new)
+        else:
+            plain = F.replace(plain, F.lit(other), F.lit(usual))
     return F.regexp_replace(plain, "[^\\p{L}\\p{N}\\n]+", " ")
 
 
@@ -74,8 +103,9 @@ def digest_of(canonical_text: Column) -> Column:
     return F.when(line != "", F.unhex(F.sha2(line, 256)))
 
 
-def known_licences(spark: SparkSession, texts: list[tuple[str, str]] = KNOWN) -> DataFrame:
-    """``(digest, licence)`` of each known text."""
+def known_licences(spark: SparkSession, texts: list[tuple[str, str]] | None = None) -> DataFrame:
+    """``(digest, licence)`` of each known text: by default the notices and the full licences."""
+    texts = [*KNOWN, *full_texts()] if texts is None else texts
     rows = F.array(*[F.struct(F.lit(name).alias("licence"), F.lit(text).alias("text")) for name, text in texts])
     table = spark.range(1).select(F.inline(rows))
     return table.select(digest_of(canonical(F.col("text"))).alias("digest"), "licence").distinct()

@@ -113,6 +113,17 @@ def test_packing(docs):
         for r in sorted((r for r in rows if r.sequence_id == sequence), key=lambda r: r.offset):
             assert r.offset == end
             end += r.length
+def test_full_licences(spark):
+    """Whole MIT and BSD texts with made-up holders, in other case, punctuation and line breaks."""
+    mit, bsd = ((licences.TEXTS / f"{name}.txt").read_text() for name in ("MIT", "BSD-3-Clause"))
+    mit = mit.replace("<year> <copyright holders>", "2019 Example Ltd.").upper().replace(",", " ;")
+    body = bsd.partition("All rights reserved.")[2]
+    bsd = "Copyright 2001-2004 The Example Authors. All rights reserved.\n" + "\n".join(body.replace('"', "``").split())
+    texts = [(0, mit), (1, bsd), (2, mit + "\nExcept on Sundays.")]
+    rows = by_id(licences.scan_licences(spark.createDataFrame(texts, "doc_id long, text string"), licences.known_licences(spark)))
+    assert [rows[i].text_licences for i in range(3)] == [["MIT"], ["BSD-3-Clause"], []]
+
+
         assert end <= 4096
 
 
