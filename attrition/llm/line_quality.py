@@ -77,17 +77,17 @@ def common_lines(docs: DataFrame, text: str, host: str, min_documents: int, max_
     """``(host, common)``: the hashes of the lines above the limits of each host that has any.
 
     A line counts once for each distinct document of the host. Documents with
-    the same smallest line hash count as one, so that a page with many copies
-    is left to deduplication instead of losing all its lines here. A marker
+    the same set of lines count as one, so that a page with many copies is
+    left to deduplication instead of losing all its lines here. A marker
     line (null) that every document has gives the number of documents.
     """
     per_document = docs.select(
         F.coalesce(F.col(host).cast("string"), F.lit("")).alias("host"),
-        F.array_distinct(line_hashes(F.col(text))).alias("lines"),
-    ).select("host", F.array_min("lines").alias("document"), "lines")
-    with_marker = F.array_append(F.array_compact("lines"), F.lit(None).cast("long"))
+        F.array_sort(F.array_compact(F.array_distinct(line_hashes(F.col(text))))).alias("lines"),
+    ).select("host", F.xxhash64("lines").alias("document"), "lines")
+    with_marker = F.array_append("lines", F.lit(None).cast("long"))
     counts = stored(
-        per_document.filter("document is not null")
+        per_document.filter("size(lines) > 0")
         .select("host", "document", F.explode(with_marker).alias("line"))
         .groupBy("host", "line")
         .agg(F.count_distinct("document").alias("documents"))

@@ -93,6 +93,19 @@ def test_lines_of_a_host_go_but_copies_stay(spark):
     assert all(found[i].quality.clean_text == rows[i][1] and found[i].quality.kept for i in range(25, 60))
 
 
+def test_template_lines_go(spark):
+    """Made-up hosts: three in ten pages share ten lines and have one of their own."""
+    letters = lambda n: "".join(chr(97 + int(d)) for d in str(n))
+    template = {h: [f"menu {letters(h)} entry {letters(k)}" for k in range(10)] for h in range(6)}
+    rows = [
+        (h * 100 + i, "\n".join([*(template[h] if i < 30 else []), f"own {letters(h)} page {letters(i)}"]), f"h{h}")
+        for h in range(6)
+        for i in range(100)
+    ]
+    judged = by_id(line_quality.line_quality(spark.createDataFrame(rows, "doc_id long, text string, source string")))
+    assert all(judged[i].quality.clean_text == text.split("\n")[-1] for i, text, _ in rows)
+
+
 def test_licences(spark, docs):
     found = by_id(licences.scan_licences(docs, licences.known_licences(spark)))
     assert found[13].line_licences == ["MIT"] and found[13].text_licences == []
