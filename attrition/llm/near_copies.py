@@ -53,7 +53,9 @@ def signatures(bags: list[tuple[np.ndarray, np.ndarray]], registers: int) -> np.
         steps = np.arange(drawn + 1, drawn + number + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         draws = mix(seeds[:, None] + steps)
         waits = -np.log(((draws >> np.uint64(11)) + np.uint64(1)) * 2.0**-53) / widths[:, None]
-        at = times[:, None] + np.cumsum(waits, axis=1)
+        # added one after another, so that the sums do not depend on how many points are drawn at a time
+        waits[:, 0] += times
+        at = np.cumsum(waits, axis=1)
         second = mix(draws ^ np.uint64(0xD6E8FEB86659FD93))
         level = lows[:, None] + (second & np.uint64(0xFFFFFFFF)) * 2.0**-32 * widths[:, None]
         register = ((second >> np.uint64(32)) % np.uint64(registers)).astype(np.int64)

@@ -113,6 +113,17 @@ def test_licences(spark, docs):
     assert sum(bool(r.line_licences) for r in found.values()) == 2
 
 
+def test_full_licences(spark):
+    """Whole MIT and BSD texts with made-up holders, in other case, punctuation and line breaks."""
+    mit, bsd = ((licences.TEXTS / f"{name}.txt").read_text() for name in ("MIT", "BSD-3-Clause"))
+    mit = mit.replace("<year> <copyright holders>", "2019 Example Ltd.").upper().replace(",", " ;")
+    body = bsd.partition("All rights reserved.")[2]
+    bsd = "Copyright 2001-2004 The Example Authors. All rights reserved.\n" + "\n".join(body.replace('"', "``").split())
+    texts = [(0, mit), (1, bsd), (2, mit + "\nExcept on Sundays.")]
+    rows = by_id(licences.scan_licences(spark.createDataFrame(texts, "doc_id long, text string"), licences.known_licences(spark)))
+    assert [rows[i].text_licences for i in range(3)] == [["MIT"], ["BSD-3-Clause"], []]
+
+
 def test_packing(docs):
     tokenizer = Tokenizer.from_file(vocabulary("word_bpe_49k.json"))
     ids = [[*tokenizer.encode(t or "", add_special_tokens=False).ids, 1] for t in TEXTS]
@@ -126,17 +137,6 @@ def test_packing(docs):
         for r in sorted((r for r in rows if r.sequence_id == sequence), key=lambda r: r.offset):
             assert r.offset == end
             end += r.length
-def test_full_licences(spark):
-    """Whole MIT and BSD texts with made-up holders, in other case, punctuation and line breaks."""
-    mit, bsd = ((licences.TEXTS / f"{name}.txt").read_text() for name in ("MIT", "BSD-3-Clause"))
-    mit = mit.replace("<year> <copyright holders>", "2019 Example Ltd.").upper().replace(",", " ;")
-    body = bsd.partition("All rights reserved.")[2]
-    bsd = "Copyright 2001-2004 The Example Authors. All rights reserved.\n" + "\n".join(body.replace('"', "``").split())
-    texts = [(0, mit), (1, bsd), (2, mit + "\nExcept on Sundays.")]
-    rows = by_id(licences.scan_licences(spark.createDataFrame(texts, "doc_id long, text string"), licences.known_licences(spark)))
-    assert [rows[i].text_licences for i in range(3)] == [["MIT"], ["BSD-3-Clause"], []]
-
-
         assert end <= 4096
 
 
@@ -192,6 +192,12 @@ def test_near_copies(spark, docs):
     assert [found[i].class_id for i in range(len(TEXTS))] == classes(TEXTS)
 
 
+def test_signatures_do_not_depend_on_other_texts():
+    bags = [near_copies.multiset(prose(seed, 20).encode(), near_copies.SHINGLE) for seed in range(1500)]
+    together = near_copies.signatures(bags, 130)
+    assert all((near_copies.signatures([bag], 130) == row).all() for bag, row in zip(bags[:100], together, strict=False))
+
+
 def test_near_copies_in_a_large_band(spark):
     base = prose(9, 120).split()
     edited = lambda i, n: " ".join(f"new{i}-{k}" if k in range(7, 7 + 15 * n, 15) else w for k, w in enumerate(base))
