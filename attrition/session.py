@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -35,15 +35,17 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/attrition/{job}/{uuid.uuid4().hex}"
 
 
-def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and continue from the written copy.
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the shared folder and continue from the written copy.
 
     Used where one intermediate feeds several jobs: it is computed once, holds
     no executor memory, and a lost executor costs a re-read rather than a
-    recomputation of the whole lineage.
+    recomputation of the whole lineage. The planner starts anew from a plain
+    scan, however deep the plan was.
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    path = run_folder(df.sparkSession, "intermediate")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
