@@ -12,11 +12,13 @@ from attrition.llm.common import whole_text
 from attrition.llm.exact_copies import exact_copies
 from attrition.llm.licences import known_licences, scan_licences
 from attrition.llm.line_quality import line_quality
+from attrition.llm.manifest import fold, merkle_manifest, proof_digest, row_digest
 from attrition.llm.near_copies import near_copies
 from attrition.llm.packing import pack_documents
 from attrition.llm.repeated_passages import repeated_passages
 from attrition.llm.sharding import shuffle_into_shards
 from attrition.llm.text_scores import score_texts
+from attrition.llm.token_alignment import align_tokens
 from attrition.llm.token_counts import count_tokens
 from attrition.sources.tables import read_table
 
@@ -85,3 +87,24 @@ def unrepeated_text(spark: SparkSession, folder: str) -> DataFrame:
 def text_probabilities(spark: SparkSession, folder: str) -> DataFrame:
     """The log10 probability of every document under a model of the corpus, beside that of word frequencies."""
     return score_texts(read_table(spark, folder, "documents"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and a SentencePiece vocabulary line up in every document."""
+    return align_tokens(read_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model"))
+
+
+def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in a Merkle manifest by language, with a check that finds altered documents.
+
+    The check is put to the test: one document in seven claims one character more than it has, and must not verify.
+    """
+    fields = {c: F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")}
+    altered = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+    claimed = F.when(altered, row_digest(list((fields | {"n_chars": F.col("n_chars") + 1}).values())))
+    placed = merkle_manifest(read_table(spark, folder, "documents"), tuple(fields), keep={"claimed": claimed})
+    checked = placed.withColumn("folded_root", fold(F.coalesce("claimed", "leaf"), F.col("path")))
+    return checked.select(
+        "doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"), "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
