@@ -14,6 +14,7 @@ from attrition.llm.licences import known_licences, scan_licences
 from attrition.llm.line_quality import line_quality
 from attrition.llm.manifest import fold, merkle_manifest, proof_digest, row_digest
 from attrition.llm.near_copies import near_copies
+from attrition.llm.neighbour_votes import neighbour_scores
 from attrition.llm.packing import pack_documents
 from attrition.llm.repeated_passages import repeated_passages
 from attrition.llm.sharding import shuffle_into_shards
@@ -108,3 +109,15 @@ def document_proofs(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "leaf", "subroot", "root", proof_digest(F.col("path")).alias("proof_sha256"), "folded_root",
         (F.col("folded_root") == F.col("root")).alias("verified"),
     )
+
+
+def document_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely each document is of good quality, by the labels of similar ones.
+
+    A fifth of the documents is held out: their labels are never learned, so they can measure the scores.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    scored = neighbour_scores(
+        read_table(spark, folder, "documents"), read_table(spark, folder, "labels").where(~held_out), label="quality"
+    )
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
