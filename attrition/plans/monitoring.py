@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from attrition.functions.numeric import round_half_away
+from attrition import schema
+from attrition.functions.numeric import nan_to_null, parse_decimal, round_half_away
 from attrition.functions.text import norm
-from attrition.operators import evaluation
+from attrition.operators import comparison, evaluation
 from attrition.operators.events import scored_events
 from attrition.operators.scoring import with_probability
+from attrition.operators.validation import record_field
 from attrition.plans.scoring import checked_events, fixed_model
 from attrition.session import cut_lineage
 from attrition.sources.tables import read_table
@@ -106,3 +110,33 @@ def retention_outreach_list(spark: SparkSession, folder: str, threshold: float =
         .join(sizes.select("churn_probability", ahead), "churn_probability")
         .select((F.col("ahead") + F.col("place")).alias("rank"), "customerID", "tenure", "churn_probability")
     )
+
+
+def training_serving_skew(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the values of each scoring field in served requests are from those the models were trained on.
+
+    Training values are those of the distinct customer rows, served ones those
+    of valid distinct events. ``distance`` goes from 0, the same distribution,
+    to 1; numbers are compared by their running shares, texts, whatever their
+    case and padding, by the share of each.
+    """
+    trained = read_table(spark, folder, "customer_snapshot").distinct()
+    trained = trained.toDF(*[c.lower() for c in trained.columns])
+    served = checked_events(spark, folder).where("_valid").select(*[record_field(f).alias(f) for f in schema.SCORING_FIELDS])
+
+    def number(table: DataFrame, name: str) -> Column:
+        return parse_decimal(name) if dict(table.dtypes)[name] == "string" else nan_to_null(F.col(name).cast("double"))
+
+    def counted(fields: Sequence[str], value: Callable[[DataFrame, str], Column]) -> DataFrame:
+        sides = zip(comparison.SIDES, (trained, served), strict=True)
+        return comparison.value_counts({side: (t, {f: value(t, f) for f in fields}) for side, t in sides})
+
+    numbers = comparison.number_distances(counted(schema.MODEL_NUMERIC_FIELDS, number))
+    texts = comparison.text_distances(counted(schema.TEXT_FIELDS, lambda _, name: norm(name)))
+    fields = spark.createDataFrame([(f,) for f in schema.SCORING_FIELDS], "field string")
+    return fields.join(numbers.unionByName(texts), "field", "left").select(
+        "field",
+        F.coalesce("first_total", F.lit(0)).cast("long").alias("training_values"),
+        F.coalesce("second_total", F.lit(0)).cast("long").alias("served_values"),
+        "distance",
+    )

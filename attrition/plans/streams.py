@@ -50,5 +50,14 @@ def stream_hourly_scoring_summary(
     return ss.hourly_scoring_summary(spark, source, fixed_model(spark, folder), out, max_files_per_trigger=max_files)
 
 
+def stream_hourly_closed_hours(
+    spark: SparkSession, folder: str, output_dir: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """Summaries of the hours that can no longer change, for readers that cannot take revisions."""
+    out = output_dir or run_folder(spark, "stream_hourly_closed_hours")
+    source = stream_path(folder, "score_events")
+    return ss.closed_hours(spark, source, fixed_model(spark, folder), out, max_files_per_trigger=max_files)
+
+
 def stream_event_time_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return ss.event_time_hourly(spark, stream_path(folder, "score_events"), run_folder(spark, "stream_event_time_hourly"))

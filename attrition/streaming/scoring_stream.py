@@ -10,13 +10,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from attrition.functions.numeric import round_half_away
 from attrition.operators import events as ev
 from attrition.operators.scoring import LinearChurnModel
-from attrition.session import path_exists
 from attrition.streaming.sinks import latest_by_key, new_events, read_batches, run_available_now, write_batch
 
 EVENT_SCHEMA = (
@@ -27,7 +26,7 @@ SCORE_SCHEMA = (
     "event_id bigint, received_at timestamp, customer_ref string, channel string, threshold double, "
     "churn_probability double, churn_prediction int, churn_label string"
 )
-HOURS_SCHEMA = "window_start timestamp, events bigint, valid bigint, flagged bigint, newest timestamp"
+HOURS_SCHEMA = "window_start timestamp, events bigint, valid bigint, flagged bigint"
 REJECT_SCHEMA = "event_id bigint, received_at timestamp, channel string, field string, type string"
 
 
@@ -80,11 +79,11 @@ def score_event_stream(
 
 
 def read_scores(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/scores", SCORE_SCHEMA)
+    return read_batches(spark, f"{out}/scores", SCORE_SCHEMA).drop("batch_id")
 
 
 def read_rejects(spark: SparkSession, out: str) -> DataFrame:
-    return read_batches(spark, f"{out}/rejects", REJECT_SCHEMA)
+    return read_batches(spark, f"{out}/rejects", REJECT_SCHEMA).drop("batch_id")
 
 
 def latest_customer_scores(
@@ -151,6 +150,20 @@ def reject_counts(spark: SparkSession, source: str, out: str, max_files_per_trig
     return counts.groupBy(*keys).agg(F.sum("events").alias("events"))
 
 
+def hourly_counts() -> list[Column]:
+    """Counts of events, of valid ones and of flagged ones."""
+    return [
+        F.count(F.lit(1)).alias("events"),
+        F.count_if("valid").alias("valid"),
+        F.count_if(F.col("valid") & (F.col("churn_prediction") == 1)).alias("flagged"),
+    ]
+
+
+def flagged_share() -> Column:
+    """Flagged events in percent of the valid ones, null without any."""
+    return F.when(F.col("valid") > 0, round_half_away(F.col("flagged") * 100.0 / F.col("valid"), 2))
+
+
 def hourly_scoring_summary(
     spark: SparkSession,
     source: str,
@@ -162,51 +175,47 @@ def hourly_scoring_summary(
     """Per UTC arrival hour: events, valid, flagged and flagged percentage.
 
     Each micro-batch appends the counts of its new events; the table is their
-    sum. Hours that ended ``delay`` before the newest arrival are then emitted
-    to ``<out>/closed_hours``, each once. Events that arrive even later still
-    count in the table.
+    sum, so events count however late they arrive. Hours that ended ``delay``
+    before the newest arrival go to ``<out>/closed_hours``, each once (see
+    :func:`closed_hours`).
     """
-    parts, feed = f"{out}/hours", f"{out}/closed_hours"
+    parts = f"{out}/hours"
 
     def write(events: DataFrame, batch_id: int) -> None:
-        hourly = ev.event_outcomes(ev.with_checks(events), model).groupBy(
-            F.date_trunc("hour", "received_at").alias("window_start")
-        )
-        counts = hourly.agg(
-            F.count(F.lit(1)).alias("events"),
-            F.count_if("valid").alias("valid"),
-            F.count_if(F.col("valid") & (F.col("churn_prediction") == 1)).alias("flagged"),
-            F.max("received_at").alias("newest"),
-        )
-        write_batch(counts, batch_id, parts)
-        emit_closed_hours(spark, parts, feed, batch_id, delay)
+        hours = ev.event_outcomes(ev.with_checks(events), model).groupBy(F.date_trunc("hour", "received_at").alias("window_start"))
+        write_batch(hours.agg(*hourly_counts()), batch_id, parts)
 
     run_on_new_events(spark, source, out, max_files_per_trigger, write)
-    return summed_hours(read_batches(spark, parts, HOURS_SCHEMA)).drop("newest")
-
-
-def summed_hours(parts: DataFrame) -> DataFrame:
-    """One row per hour from the counts of all micro-batches."""
+    closed_hours(spark, source, model, f"{out}/closed_hours", delay, max_files_per_trigger)
     sums = [F.sum(c).alias(c) for c in ("events", "valid", "flagged")]
-    share = round_half_away(F.col("flagged") * 100.0 / F.col("valid"), 2)
-    return (
-        parts.groupBy("window_start")
-        .agg(*sums, F.max("newest").alias("newest"))
-        .withColumn("flagged_pct", F.when(F.col("valid") > 0, share))
-    )
+    return read_batches(spark, parts, HOURS_SCHEMA).groupBy("window_start").agg(*sums).withColumn("flagged_pct", flagged_share())
 
 
-def emit_closed_hours(spark: SparkSession, parts: str, feed: str, batch_id: int, delay: str) -> None:
-    """Append the hours that have closed since the last micro-batch to the feed."""
-    hours = summed_hours(read_batches(spark, parts, HOURS_SCHEMA))
-    newest = hours.agg(F.max("newest")).first()[0]
-    if newest is None:
-        return
-    closed = hours.where(F.col("window_start") + F.expr(f"INTERVAL 1 HOUR + INTERVAL {delay}") <= F.lit(newest)).drop("newest")
-    if path_exists(spark, feed):
-        done = spark.read.parquet(feed).where(F.col("batch_id") != batch_id).select("window_start")
-        closed = closed.join(done, "window_start", "left_anti")
-    write_batch(closed, batch_id, feed)
+def closed_hours(
+    spark: SparkSession,
+    source: str,
+    model: LinearChurnModel,
+    out: str,
+    delay: str = "1 hour",
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """A feed of hourly summaries that are final: an hour is emitted once, when arrivals are ``delay`` past its end.
+
+    Only the event ids of open hours are kept as state, to count redelivered
+    events once; they go when their hour closes. Events that first arrive after
+    that are not in the feed. A later run with the same folder goes on where
+    this one stopped.
+    """
+    events = read_events(spark, source, max_files_per_trigger).withWatermark("received_at", delay)
+    outcomes = ev.event_outcomes(ev.with_checks(events), model)
+    once = outcomes.groupBy(F.window("received_at", "1 hour").alias("hour"), "event_id").agg(
+        F.max("valid").alias("valid"), F.max("churn_prediction").alias("churn_prediction")
+    )
+    hours = once.groupBy(F.window("hour", "1 hour").alias("w")).agg(*hourly_counts())
+    rows = hours.select(F.col("w.start").alias("window_start"), "events", "valid", "flagged")
+    writer = rows.writeStream.outputMode("append").foreachBatch(lambda batch, batch_id: write_batch(batch, batch_id, f"{out}/feed"))
+    run_available_now(writer, f"{out}/_checkpoint")
+    return read_batches(spark, f"{out}/feed", HOURS_SCHEMA).drop("batch_id").withColumn("flagged_pct", flagged_share())
 
 
 def event_time_hourly(spark: SparkSession, source: str, out: str, lateness: str = "24 hours") -> DataFrame:

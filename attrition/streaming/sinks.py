@@ -26,29 +26,37 @@ def write_batch(df: DataFrame, batch_id: int, path: str, *within: str) -> None:
     )
 
 
-def read_batches(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """All rows written by :func:`write_batch`, without the batch column; none if nothing was written yet."""
-    if schema is not None and not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).drop("batch_id")
+def read_batches(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """All rows written by :func:`write_batch`, with their ``batch_id``; none if nothing was written yet.
+
+    The schema is given, as micro-batches without rows leave no file to read it from.
+    """
+    full = f"{schema}, batch_id bigint"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], full)
+    return spark.read.schema(full).parquet(path)
 
 
 def new_events(batch: DataFrame, batch_id: int, path: str) -> DataFrame:
-    """The events of a micro-batch that no earlier one had, with their arrival ``day``; their ids are kept under ``path``.
+    """The events of a micro-batch that no earlier one had; their ids are kept under ``path``.
 
     A redelivery repeats an event exactly, so its arrival time too: ids are kept
-    by arrival day, and only the batch's own days are read. An event that
-    arrives for the first time counts however late it is. What an interrupted
-    attempt at the same batch recorded is left out and written anew.
+    by arrival month, and only the batch's own days are looked up. An event
+    that arrives for the first time counts however late it is. What an
+    interrupted attempt at the same batch recorded is left out and written anew.
     """
     spark = batch.sparkSession
     rows = batch.distinct().withColumn("day", F.to_date("received_at"))
     if path_exists(spark, path):
         first, last = rows.agg(F.min("day"), F.max("day")).first()
-        seen = spark.read.parquet(path).where((F.col("batch_id") != batch_id) & F.col("day").between(first, last))
+        months = F.col("month").between(F.trunc(F.lit(first), "month"), F.trunc(F.lit(last), "month"))
+        seen = read_batches(spark, path, "event_id bigint, day date, month date")
+        seen = seen.where((F.col("batch_id") != batch_id) & months & F.col("day").between(first, last))
         rows = rows.join(seen.select("day", "event_id"), ["day", "event_id"], "left_anti")
-    rows = rows.persist()
-    write_batch(rows.select("event_id", "day"), batch_id, path, "day")
+    rows = rows.drop("day").persist()
+    ids = rows.select("event_id", F.to_date("received_at").alias("day"), F.trunc("received_at", "month").alias("month"))
+    # few files for each month, and more than one task for a month with many events
+    write_batch(ids.hint("rebalance", "month"), batch_id, path, "month")
     return rows
 
 

@@ -1,10 +1,15 @@
 """Streams equal batch, and a restart neither loses nor repeats events."""
 
+import json
 import shutil
+from datetime import datetime, timedelta
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from attrition import schema
 from attrition.operators import events
+from attrition.operators.scoring import LinearChurnModel
 from attrition.plans.scoring import fixed_model
 from attrition.sources.tables import read_table
 from attrition.streaming import scoring_stream as ss
@@ -49,8 +54,6 @@ def test_latest_score_ignores_older_events(spark, scratch):
         "customer_ref", F.lit("web").alias("channel"), F.lit(None).cast("double").alias("threshold"), "payload",
     )
     df.where("event_id <> 3").write.parquet(f"{scratch}/landing/a")
-    from attrition.operators.scoring import LinearChurnModel
-
     model = LinearChurnModel(intercept=0.0, numeric={"tenure": -0.1})
     table = ss.latest_customer_scores(spark, f"{scratch}/landing/*", model, f"{scratch}/out")
     df.where("event_id = 3").write.parquet(f"{scratch}/landing/b")
@@ -72,19 +75,60 @@ def test_event_time_hourly_counts_never_exceed_batch(spark, sf001):
     assert sum(got.values()) >= 0.9 * sum(batch.values())
 
 
-def test_closed_hours_are_emitted_once(spark, sf001, scratch):
-    from attrition.plans.scoring import fixed_model
-
-    landing = f"{scratch}/landing"
-    all_events = read_table(spark, sf001, "score_events")
-    all_events.where("event_id % 2 = 0").write.parquet(f"{landing}/a")
-    model = fixed_model(spark, sf001)
-    first = ss.hourly_scoring_summary(spark, f"{landing}/*", model, f"{scratch}/out")
-    all_events.where("event_id % 2 = 1").write.parquet(f"{landing}/b")
-    final = ss.hourly_scoring_summary(spark, f"{landing}/*", model, f"{scratch}/out")
-    closed = spark.read.parquet(f"{scratch}/out/closed_hours")
-    assert closed.count() == closed.select("window_start").distinct().count() > 0
-    assert final.count() >= first.count()
+def made_up_events(spark, rows):
+    """Events made up for the test, from (event_id, received_at, valid)."""
+    fields = {f: "x" for f in schema.TEXT_FIELDS} | {"seniorcitizen": 0, "tenure": 5, "monthlycharges": 1, "totalcharges": 9}
+    full = [(i, datetime.fromisoformat(t), None, None, "web", None, json.dumps(fields if valid else {})) for i, t, valid in rows]
+    return spark.createDataFrame(full, ss.EVENT_SCHEMA)
+
+
+def test_streams_survive_batches_without_output(spark, scratch):
+    """Only valid events, then only rejected ones; no hour closes at first."""
+    first = [(1, "2026-01-01 10:05:00", True), (2, "2026-01-01 10:10:00", True), (1, "2026-01-01 10:05:00", True)]
+    files = [first, [(3, "2026-01-01 11:59:00", False)], [(4, "2026-01-01 12:00:00", False), (1, "2026-01-01 10:05:00", True)], []]
+    model = LinearChurnModel(intercept=1.0)
+    source = f"{scratch}/landing/*"
+    seen = []
+    for i, rows in enumerate(files):
+        made_up_events(spark, rows).coalesce(1).write.parquet(f"{scratch}/landing/{i}")
+        hours = ss.hourly_scoring_summary(spark, source, model, f"{scratch}/hours").orderBy("window_start").collect()
+        rejects = ss.reject_counts(spark, source, f"{scratch}/rejects").agg(F.count("*"), F.max("events")).first()
+        feed = ss.closed_hours(spark, source, model, f"{scratch}/hours/closed_hours").collect()
+        seen.append(([tuple(r)[1:] for r in hours], tuple(rejects), [tuple(r)[1:] for r in feed]))
+    ten, eleven = (2, 2, 2, 100.0), (1, 0, 0, None)
+    assert seen[0] == ([ten], (0, None), [])
+    assert seen[1] == ([ten, eleven], (19, 1), [])
+    # at 12:00 the hour from ten is an hour past its end
+    assert seen[2] == seen[3] == ([ten, eleven, eleven], (19, 2), [ten])
+
+
+def test_rejected_events_leave_empty_score_tables(spark, scratch):
+    made_up_events(spark, [(1, "2026-01-01 10:05:00", False)]).write.parquet(f"{scratch}/landing/a")
+    model = LinearChurnModel(intercept=1.0)
+    ss.score_event_stream(spark, f"{scratch}/landing/*", model, f"{scratch}/scores")
+    assert ss.read_scores(spark, f"{scratch}/scores").count() == 0 and ss.read_rejects(spark, f"{scratch}/scores").count() == 19
+    table = ss.latest_customer_scores(spark, f"{scratch}/landing/*", model, f"{scratch}/latest")
+    assert ss.read_latest(spark, table).count() == 0
+
+
+def test_closed_hours_do_not_depend_on_micro_batches(spark, odd, scratch):
+    """Events in order of arrival, in one file and in four with a stop midway, give the closed hours of the full summary."""
+    events_table = read_table(spark, odd, "score_events")
+    model = fixed_model(spark, odd)
+    latest = events_table.agg(F.max("received_at")).first()[0]
+    expected = {
+        r.window_start: tuple(r)
+        for r in ss.hourly_scoring_summary(spark, odd + "/{score_events.parquet}", model, f"{scratch}/all").collect()
+        if r.window_start + timedelta(hours=2) <= latest
+    }
+    quarter = F.ntile(4).over(Window.orderBy("received_at"))
+    for i in range(4):
+        part = events_table.withColumn("q", quarter).where(F.col("q") == i + 1).drop("q")
+        part.coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+        if i % 2:
+            feed = ss.closed_hours(spark, f"{scratch}/landing", model, f"{scratch}/feed", max_files_per_trigger=1)
+    got = [tuple(r) for r in feed.collect()]
+    assert len(got) == len(expected) > 0 and {r[0]: r for r in got} == expected
 
 
 def test_late_first_deliveries_count_in_every_stream(spark, odd, scratch):
