@@ -114,10 +114,12 @@ def line_quality(
     min_words: int = 20,
     min_left: float = 0.5,
     max_repeats: float = 0.3,
+    into: str = "quality",
 ) -> DataFrame:
     """Judge every document by its own text and by the lines that its host repeats.
 
-    Adds a struct column ``quality`` to the rows, which are all kept:
+    Adds a struct column named ``into``, in place of one of that name, to the
+    rows, which are all kept:
 
     - the counts of :func:`text_measures`;
     - ``base_failed``: under ``min_words`` words, or over ``max_repeats`` of
@@ -156,7 +158,7 @@ def line_quality(
         joined.withColumn("_clean", clean)
         .withColumn("_left", n_left.cast("long"))
         .withColumn(
-            "quality",
+            into,
             F.struct(
                 *[measures[f].alias(f) for f in fields],
                 failed.alias("base_failed"),

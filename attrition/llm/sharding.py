@@ -8,24 +8,32 @@ from pyspark.sql import functions as F
 
 from attrition.llm.common import number_rows, slice_of, slices
 
-#: The random generator draws exactly from populations below this size.
-EXACT_POPULATION = 10**9
+def count_chances(good: int, bad: int, draws: int) -> tuple[np.ndarray, np.ndarray]:
+    """How many of ``draws`` rows, taken from ``good + bad`` without return, may be good, and how likely each count is.
 
+    Each chance follows from the one before it. Counts over twelve standard
+    deviations from the mean are left out: their chance is lost in rounding.
+    """
+    total = good + bad
+    mean = draws * (good / total)
+    spread = (mean * (bad / total) * ((total - draws) / max(total - 1, 1))) ** 0.5
+    low = max(0, draws - bad, int(mean - 12 * spread) - 12)
+    high = min(good, draws, int(mean + 12 * spread) + 12)
+    counts = np.arange(low, high + 1)
+    k = counts[:-1].astype(float)
+    steps = np.log(good - k) + np.log(draws - k) - np.log(k + 1) - np.log(bad - draws + k + 1)
+    logs = np.r_[0.0, np.cumsum(steps)]
+    chances = np.exp(logs - logs.max())
+    return counts, chances / chances.sum()
 
-def draw_hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: int) -> int:
-    """How many of ``draws`` rows, taken from ``good + bad`` without return, are good.
 
-    Beyond the generator's range, a normal draw with the exact mean and
-    variance is rounded; its error is far below one in a million there.
-    """
+def draw_hypergeometric(rng: np.random.Generator, good: int, bad: int, draws: int) -> int:
+    """How many of ``draws`` rows, taken from ``good + bad`` without return, are good."""
     if not good or not draws:
         return 0
-    if good + bad < EXACT_POPULATION:
-        return int(rng.hypergeometric(good, bad, draws))
-    total = good + bad
-    mean = draws * (good / total)
-    spread = (mean * (bad / total) * ((total - draws) / (total - 1))) ** 0.5
-    return int(min(max(round(rng.normal(mean, spread)), draws - bad, 0), good, draws))
+    counts, chances = count_chances(good, bad, draws)
+    at = np.searchsorted(np.cumsum(chances), rng.random(), side="right")
+    return int(counts[min(at, len(counts) - 1)])
 
 
 def communication_matrix(partition_rows: list[int], shard_rows: list[int], seed: int) -> np.ndarray:
@@ -57,7 +65,7 @@ def shuffle_into_shards(docs: DataFrame, doc_id: str, shards: int, seed: int = 0
     a shard permutes what it received, which gives the slots, from 0 without a
     gap. Every order of the rows is equally likely, and the same ids and seed
     give the same order. Rows that repeat an id count each; an empty table
-    gives an empty result.
+    gives an empty result. Columns named ``shard`` or ``slot`` are replaced.
     """
     spark = docs.sparkSession
     count = slices(spark)

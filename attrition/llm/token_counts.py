@@ -24,15 +24,21 @@ HELD = 500_000
 PRE_TOKEN = re.compile(rb" +[^ \n]*|\n[^ \n]*")
 
 
+#: The character that stands for a space in the vocabulary.
+MARK = "\u2581".encode()
+
+
 def pre_tokens(text: bytes) -> list[bytes]:
     """Parts of a text whose token counts add up to the text's.
 
     The vocabulary has no piece with a space after another character and none
     with a line break, so tokens never cross these places. The usual one space
-    ahead of a part is left out.
+    ahead of a part is left out. The tokenizer reads its own mark for a space,
+    where a text has it, as a space too.
     """
     if not text:
         return []
+    text = text.replace(MARK, b" ")
     if b"  " in text or b" \n" in text or text[:1] in b" \n" or text[-1:] == b" ":
         return [p.removeprefix(b" ") for p in PRE_TOKEN.findall(b" " + text)]
     return text.replace(b"\n", b" \n").split(b" ")
