@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from attrition.llm.arrow_text import portions
+from attrition.llm.byte_pairs import byte_pairs
 from attrition.llm.common import number_rows, stored
-from attrition.llm.word_tokens import word_tokenizer
 
 PIECES = "piece int, start long, length int, ids_crc32 long"
 
@@ -29,10 +29,10 @@ def cut_into_pieces(docs: DataFrame, definition: str, capacity: int, end_id: int
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = word_tokenizer(definition)
+        words = byte_pairs(definition).words
         for part, texts in portions(batches):
             rows: dict[str, list] = {name: [] for name in ("of", "piece", "start", "length", "ids_crc32", "ids")}
-            for i, ids in enumerate(cache.join(texts)):
+            for i, ids in enumerate(words.join(texts)):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at : at + 4 * capacity]
