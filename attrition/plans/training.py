@@ -16,13 +16,15 @@ from attrition import schema
 from attrition.functions.numeric import nan_to_null
 from attrition.operators import encoding, evaluation, splitting, training
 from attrition.operators.cleaning import FLOATING_TYPES, coerce_decimal_column, standardise_names
-from attrition.operators.scoring import decision_columns
+from attrition.operators.scoring import decision_columns, scoring_summary
 from attrition.operators.training import Candidate
 from attrition.plans import model_log
 from attrition.plans.common import log, write_and_reload
 from attrition.plans.customer import build_feature_table, snapshot
 from attrition.plans.evaluation import append_run_history, run_summary
 from attrition.session import checkpoint_root, run_folder
+from attrition.sources import csv_lines
+from attrition.sources.tables import read_table
 
 LABEL = schema.CLEAN_LABEL
 
@@ -280,14 +282,14 @@ def tune_churn_models(
     )
 
 
-def score_with_model(model: PipelineModel, raw: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """Score every raw row with a saved pipeline: one row out per row in, training fills only."""
+def score_with_model(model: PipelineModel, raw: DataFrame, threshold: float = 0.5, keep: Sequence[str] = ()) -> DataFrame:
+    """Score every raw row with a saved pipeline: one row out per row in, training fills only; ``keep`` names columns to pass on."""
     std = standardise_names(raw)
     typed = coerce_decimal_column(std, "totalcharges")
     floats = [f.name for f in typed.schema.fields if isinstance(f.dataType, FLOATING_TYPES)]
     typed = typed.withColumns({c: nan_to_null(c) for c in floats}).drop(LABEL)
     scored = training.churn_probability(model.transform(typed), "_p")
-    return scored.select(schema.CLEAN_ID, "_p").withColumns(decision_columns(F.col("_p"), F.lit(threshold)))
+    return scored.select(*keep, schema.CLEAN_ID, "_p").withColumns(decision_columns(F.col("_p"), F.lit(threshold)))
 
 
 def score_snapshot_with_trained_model(spark: SparkSession, folder: str, model_dir: str | None = None) -> DataFrame:
@@ -297,3 +299,26 @@ def score_snapshot_with_trained_model(spark: SparkSession, folder: str, model_di
     return scored.select(
         F.col(schema.CLEAN_ID).alias("customerID"), "churn_probability", "churn_prediction", "churn_label"
     )
+
+
+def score_export_files(spark: SparkSession, folder: str, output_dir: str | None = None, model_dir: str | None = None) -> DataFrame:
+    """Score the rows of new CSV exports with the saved model, and write the scored table.
+
+    A file needs the 19 scoring fields, in any order, case and padding; a label
+    is not used. Files that lack one are listed with every missing name under
+    ``<output_dir>/rejected_files``, malformed lines under
+    ``<output_dir>/quarantine``.
+    """
+    out = output_dir or run_folder(spark, "score_export_files")
+    model = training.load_model(spark, model_dir) if model_dir else best_model(spark, folder)
+    lines = read_table(spark, folder, "export_lines")
+    parts = csv_lines.load_lines(lines, schema.SCORING_FIELDS, (schema.CLEAN_ID,), standard=True)
+    for name in ("quarantine", "rejected_files"):
+        parts[name].write.mode("overwrite").parquet(f"{out}/{name}")
+    for r in spark.read.parquet(f"{out}/rejected_files").limit(20).collect():
+        log.warning("score_export_files: %s rejected; missing: %s", r.file_name, ", ".join(r.missing_columns) or "none, but a column repeats")
+    scored = score_with_model(model, parts["rows"], keep=["file_name"]).withColumnRenamed(schema.CLEAN_ID, "customerID")
+    scored.drop("_p").write.mode("overwrite").parquet(f"{out}/scores")
+    scored = spark.read.parquet(f"{out}/scores")
+    log.info("score_export_files: %s", scoring_summary(scored).first().asDict())
+    return scored.select("file_name", "customerID", "churn_probability", "churn_prediction", "churn_label")
