@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from attrition.functions.numeric import round_half_away
 from attrition.operators import events as ev
 from attrition.operators.scoring import LinearChurnModel
-from attrition.streaming.sinks import latest_by_key, new_events, read_batches, run_available_now, write_batch
+from attrition.streaming.sinks import changes_since_base, compact, latest_by_key, new_events, read_batches, run_available_now, write_batch
 
 EVENT_SCHEMA = (
     "event_id bigint, received_at timestamp, sent_at timestamp, customer_ref string, "
@@ -86,22 +86,34 @@ def read_rejects(spark: SparkSession, out: str) -> DataFrame:
     return read_batches(spark, f"{out}/rejects", REJECT_SCHEMA).drop("batch_id")
 
 
+LATEST_SCHEMA = "customer_ref string, received_at timestamp, event_id bigint, churn_probability double, churn_prediction int"
+#: The key of the latest-score table, what decides which score is the latest, and the other columns.
+LATEST = (["customer_ref"], ["received_at", "event_id"], ["churn_probability", "churn_prediction"])
+
+
 def latest_customer_scores(
-    spark: SparkSession, source: str, model: LinearChurnModel, out: str, max_files_per_trigger: int | None = None
+    spark: SparkSession,
+    source: str,
+    model: LinearChurnModel,
+    out: str,
+    max_files_per_trigger: int | None = None,
+    compact_every: int = 50,
 ) -> str:
     """Upsert the newest score per customer into a keyed table as the stream advances.
 
     Each micro-batch reduces its own events to one candidate per customer and
     appends them to the table's change log; reading resolves each customer to
     the candidate with the latest (received_at, event_id), so a late or
-    redelivered event never replaces a newer score.
+    redelivered event never replaces a newer score. After every
+    ``compact_every`` micro-batches the log gets a new base.
     """
     table = f"{out}/latest"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         scored = ev.scored_events(ev.with_checks(batch), model).where(F.col("customer_ref").isNotNull())
-        reduced = latest_by_key(scored, ["customer_ref"], ["received_at", "event_id"], ["churn_probability", "churn_prediction"])
-        write_batch(reduced, batch_id, table)
+        write_batch(latest_by_key(scored, *LATEST), batch_id, table)
+        if (batch_id + 1) % compact_every == 0:
+            compact(spark, table, batch_id, LATEST_SCHEMA, *LATEST)
 
     # a redelivery cannot change which score is the latest, so none is looked for
     events = read_events(spark, source, max_files_per_trigger)
@@ -110,10 +122,7 @@ def latest_customer_scores(
 
 
 def read_latest(spark: SparkSession, table: str) -> DataFrame:
-    changes = read_batches(
-        spark, table, "customer_ref string, received_at timestamp, event_id bigint, churn_probability double, churn_prediction int"
-    )
-    return latest_by_key(changes, ["customer_ref"], ["received_at", "event_id"], ["churn_probability", "churn_prediction"]).select(
+    return latest_by_key(changes_since_base(spark, table, LATEST_SCHEMA), *LATEST).select(
         "customer_ref", "event_id", "received_at", "churn_probability", "churn_prediction"
     )
 

@@ -7,6 +7,7 @@ own partition, so together with the query checkpoint every event lands once.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +72,28 @@ def latest_by_key(changes: DataFrame, keys: Sequence[str], order: Sequence[str],
     return changes.groupBy(*keys).agg(best.alias("_b")).select(*keys, *[F.col(f"_b.{c}").alias(c) for c in (*order, *values)])
 
 
+def compact(spark: SparkSession, table: str, batch_id: int, schema: str, keys: Sequence[str], order: Sequence[str], values: Sequence[str]) -> None:
+    """Write the current row of every key, up to a micro-batch, as the new base of a change log.
+
+    The base gets a folder of its own. It counts from the moment when its path
+    is recorded, in one write, so a reader finds the old state or the new one.
+    """
+    base = f"{table}_bases/{batch_id}-{uuid.uuid4().hex}"
+    latest_by_key(changes_since_base(spark, table, schema), keys, order, values).write.parquet(base)
+    write_batch(spark.createDataFrame([(base,)], "path string").coalesce(1), batch_id, f"{table}_base_log")
+
+
+def changes_since_base(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """The newest base of a change log and all changes after it, so that reading does not slow down with time."""
+    bases = read_batches(spark, f"{table}_base_log", "path string")
+    newest = bases.orderBy(F.desc("batch_id")).first()
+    changes = read_batches(spark, table, schema)
+    if newest is None:
+        return changes.drop("batch_id")
+    later = changes.where(F.col("batch_id") > newest.batch_id).drop("batch_id")
+    return spark.read.schema(schema).parquet(newest.path).unionByName(later)
+
+
 def run_available_now(writer, checkpoint: str):
     """Start a stream that processes everything available, then stops; re-raises failures."""
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()

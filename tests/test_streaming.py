@@ -13,6 +13,7 @@ from attrition.operators.scoring import LinearChurnModel
 from attrition.plans.scoring import fixed_model
 from attrition.sources.tables import read_table
 from attrition.streaming import scoring_stream as ss
+from attrition.streaming.sinks import changes_since_base, latest_by_key, read_batches
 
 
 def test_stream_restart_is_exactly_once(spark, sf001, scratch):
@@ -111,6 +112,20 @@ def test_rejected_events_leave_empty_score_tables(spark, scratch):
     assert ss.read_latest(spark, table).count() == 0
 
 
+def test_compaction_changes_no_latest_score(spark, odd, scratch):
+    """Five micro-batches with a new base after every second: only the last one is left to read beside the base."""
+    table, model = read_table(spark, odd, "score_events"), fixed_model(spark, odd)
+    for i in range(5):
+        table.where(F.pmod(F.xxhash64("event_id"), F.lit(5)) == i).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    path = ss.latest_customer_scores(spark, f"{scratch}/landing", model, f"{scratch}/out", 1, compact_every=2)
+    scored = events.scored_events(events.with_checks(table), model).where("customer_ref is not null")
+    expected = latest_by_key(scored, *ss.LATEST)
+    got = ss.read_latest(spark, path).select(*expected.columns)
+    assert got.exceptAll(expected).isEmpty() and got.count() == expected.count()
+    assert len(spark.read.parquet(f"{path}_base_log").collect()) == 2
+    assert changes_since_base(spark, path, ss.LATEST_SCHEMA).count() < read_batches(spark, path, ss.LATEST_SCHEMA).count()
+
+
 def test_closed_hours_do_not_depend_on_micro_batches(spark, odd, scratch):
     """Events in order of arrival, in one file and in four with a stop midway, give the closed hours of the full summary."""
     events_table = read_table(spark, odd, "score_events")
