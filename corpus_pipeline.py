@@ -1,4 +1,8 @@
-"""From raw documents to packed training sequences, one stage after the other."""
+"""From raw documents to packed training sequences, one stage after the other.
+
+Verdicts go by ``doc_id``: rows that share an id stay if one of them does, and
+so do rows without an id. The documents may have any other columns.
+"""
 
 from __future__ import annotations
 
@@ -17,23 +21,31 @@ from attrition.sources.tables import read_table
 
 def with_text(docs: DataFrame, text: str, columns: list[str]) -> DataFrame:
     """The documents' own columns, with their text taken from the column ``text``."""
-    new = {"text": F.col(text), "n_chars": F.char_length(text).cast(docs.schema["n_chars"].dataType)}
+    new = {"text": F.col(text)}
+    if "n_chars" in columns:
+        new["n_chars"] = F.char_length(text).cast(docs.schema["n_chars"].dataType)
     return docs.select(*[new.get(c, F.col(c)).alias(c) for c in columns])
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Remove the lines that a host repeats, and the documents that are poor or left with little text."""
-    return with_text(line_quality(docs).filter("quality.kept"), "quality.clean_text", docs.columns)
+    return with_text(line_quality(docs, into="_judged").filter("_judged.kept"), "_judged.clean_text", docs.columns)
+
+
+def keep_rows(docs: DataFrame, judged: DataFrame) -> DataFrame:
+    """The documents that were judged as ``kept``; there is no verdict on those without an id, which stay."""
+    kept = judged.filter("coalesce(kept, true)").select(F.col("doc_id").alias("_kept_id"))
+    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["_kept_id"]), "left_semi")
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of equal texts."""
-    return docs.join(exact_copies(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    return keep_rows(docs, exact_copies(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each class of near-equal texts."""
-    return docs.join(near_copies(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    return keep_rows(docs, near_copies(docs))
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
