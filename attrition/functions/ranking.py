@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from attrition.session import cut_lineage
+
 # Buckets for each doubling of a value's size. Their width is a fixed share of the value, about
 # 0.02%, so one outlier does not push all other values into one bucket.
 BUCKETS_PER_OCTAVE = 1 << 12
@@ -135,3 +137,18 @@ def exact_quantiles(
         (F.col("_lo_v") + frac * (F.col("_hi_v") - F.col("_lo_v"))).alias("value"),
         "n",
     )
+
+
+def numbered(df: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Add ``number``, each row's place from 0 on in the ``order`` of columns, which tell all rows apart.
+
+    The sorted rows are written with their place in their own partition; the
+    partitions' sizes, one row each, then tell where each one starts.
+    """
+    placed = cut_lineage(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()))
+    part = F.shiftright("_id", 33)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count("*").alias("_rows"))
+    start = F.sum("_rows").over(Window.orderBy("_part")) - F.col("_rows")
+    starts = sizes.select("_part", start.alias("_start"))
+    number = F.col("_start") + F.col("_id").bitwiseAND((1 << 33) - 1)
+    return placed.withColumn("_part", part).join(starts, "_part").select(*df.columns, number.alias("number"))

@@ -36,9 +36,9 @@ def fit_preprocessor(spark: SparkSession, folder: str, model_dir: str | None = N
     path = model_dir or f"{run_folder(spark, 'fit_preprocessor')}/encoder"
     model.write().overwrite().save(path)
     reloaded = encoding.ChurnEncoderModel.load(path)
-    if reloaded.rows() != model.rows():
+    if reloaded.entries() != model.entries():
         raise RuntimeError("reloaded encoder differs from the fitted one")
-    return encoding.encoder_table(spark, model.rows())
+    return reloaded.positions(spark)
 
 
 def encode_customers(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,22 +1,55 @@
 """The design-matrix encoder and the fixed model on tables with very many levels."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from attrition.operators import encoding
 from attrition.operators.scoring import LinearChurnModel
 
 
-def test_a_column_of_many_levels_is_encoded(spark):
-    levels = 3_000
-    df = spark.range(levels).select(F.format_string("plan-%05d", "id").alias("plan"), F.col("id").cast("double").alias("fee"))
-    model = encoding.ChurnEncoder(label="churn", asVector=False).fit(df)
-    ones = F.filter(F.transform(F.slice("features", 2, levels), lambda x, i: F.when(x == 1, i)), lambda i: i.isNotNull())
-    got = model.transform(df).select("plan", F.size("features").alias("width"), ones.alias("ones")).collect()
-    assert len(got) == levels
-    for row in got:
-        number = int(row["plan"][5:])
-        # the first level has no indicator
-        assert row["width"] == levels and row["ones"] == ([number - 1] if number else [])
+def many_plans(spark, levels: int):
+    """A level per row, and another text column on either side of it."""
+    return spark.range(levels).select(
+        F.when(F.col("id") % 2 == 0, "a").otherwise("b").alias("before"),
+        F.format_string("plan-%07d", "id").alias("plan"),
+        F.when(F.col("id") % 3 == 0, "x").otherwise("y").alias("later"),
+        F.col("id").cast("double").alias("fee"),
+    )
+
+
+def test_a_million_levels_give_sparse_vectors(spark, scratch):
+    levels = 1_000_000
+    df = many_plans(spark, levels)
+    model = encoding.ChurnEncoder(label="churn").fit(df)
+    # only columns and small lists of levels reach the driver
+    assert [(e["source_column"], e["position"], e["width"]) for e in model.entries()] == [
+        ("fee", 0, 1), ("before", 1, 1), ("plan", 2, levels - 1), ("later", levels + 1, 1),
+    ]
+    model.write().overwrite().save(f"{scratch}/encoder")
+    again = encoding.ChurnEncoderModel.load(f"{scratch}/encoder")
+    assert again.getOrDefault(again.levelTable).startswith(scratch)
+    rows = df.where("fee % 99991 = 0").unionByName(spark.createDataFrame([("b", "none such", "x", 0.0)], df.schema))
+    got = {r["plan"]: r["features"] for r in again.transform(rows).collect()}
+    assert len(got) == 12
+    for name, vector in got.items():
+        ones = [i for i in vector.indices.tolist() if i > 0]
+        number = int(name[5:]) if name != "none such" else None
+        before = [1] if number is None or number % 2 else []
+        # the first level has no indicator, and neither has one never seen
+        own = [number + 1] if number else []
+        later = [levels + 1] if number is not None and number % 3 else []
+        assert vector.size == levels + 2 and ones == before + own + later
+
+
+@pytest.mark.parametrize("as_vector", [True, False])
+def test_a_level_table_encodes_like_a_projection(spark, as_vector):
+    df = many_plans(spark, 40).withColumn("plan", F.when(F.col("fee") % 5 != 0, F.col("plan")))
+    small, large = (encoding.ChurnEncoder(label="churn", asVector=as_vector, inlineLevels=n).fit(df) for n in (1_000, 3))
+    values = lambda model: {r["fee"]: list(map(float, r["features"])) for r in model.transform(df).collect()}
+    assert large.getOrDefault(large.levelTable) and not small.getOrDefault(small.levelTable)
+    assert values(small) == values(large)
+    table = lambda model: sorted(map(repr, model.positions(spark).collect()))
+    assert table(small) == table(large)
 
 
 def test_a_model_of_many_levels_scores(spark):
