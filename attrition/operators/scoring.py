@@ -9,6 +9,7 @@ and streaming.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
@@ -40,19 +41,23 @@ class LinearChurnModel:
                 model.levels[key] = model.levels.get(key, 0.0) + r["weight"]
         return model
 
+    def points(self, value) -> dict[str, Column]:
+        """What each field that the model knows adds to the log-odds, from a field accessor ``value(name) -> Column``."""
+        out = {f: F.lit(self.numeric.get(f, 0.0)) * value(f).cast("double") for f in schema.MODEL_NUMERIC_FIELDS}
+        by_field: dict[str, list[Column]] = {}
+        for (f, level), w in self.levels.items():
+            by_field.setdefault(f, []).extend((F.lit(level), F.lit(w)))
+        return out | {f: F.coalesce(F.create_map(*pairs)[norm(value(f))], F.lit(0.0)) for f, pairs in by_field.items()}
+
     def log_odds(self, value) -> Column:
-        """Log-odds from a field accessor ``value(name) -> Column``; null if a numeric input is missing."""
-        total = F.lit(self.intercept)
+        """Log-odds from a field accessor; null if a numeric input is missing."""
         missing = F.lit(False)
         for f in schema.MODEL_NUMERIC_FIELDS:
             x = value(f).cast("double")
             missing = missing | x.isNull() | F.isnan(x)
-            total = total + F.lit(self.numeric.get(f, 0.0)) * x
-        by_field: dict[str, list[Column]] = {}
-        for (f, level), w in self.levels.items():
-            by_field.setdefault(f, []).extend((F.lit(level), F.lit(w)))
-        for f, pairs in by_field.items():
-            total = total + F.coalesce(F.create_map(*pairs)[norm(value(f))], F.lit(0.0))
+        total = F.lit(self.intercept)
+        for part in self.points(value).values():
+            total = total + part
         return F.when(~missing, total)
 
 
@@ -71,16 +76,16 @@ def probability(model: LinearChurnModel, value) -> Column:
     return sigmoid(model.log_odds(value))
 
 
-def with_probability(df: DataFrame, model: LinearChurnModel) -> DataFrame:
-    """A customer table with lower-case names and ``_p``, each row's unrounded probability; totalcharges may be text."""
-    lowered = df.toDF(*[c.lower() for c in df.columns])
+def table_fields(df: DataFrame) -> Callable[[str], Column]:
+    """The field accessor of a customer table with lower-case names; totalcharges may be text."""
+    types = dict(df.dtypes)
+    return lambda f: parse_decimal(F.col(f)) if f == "totalcharges" and types[f] == "string" else F.col(f)
 
-    def value(f: str) -> Column:
-        if f == "totalcharges" and dict(lowered.dtypes)[f] == "string":
-            return parse_decimal(F.col(f))
-        return F.col(f)
 
-    return lowered.withColumn("_p", probability(model, value))
+def with_probability(df: DataFrame, model: LinearChurnModel) -> DataFrame:
+    """A customer table with lower-case names and ``_p``, each row's unrounded probability."""
+    lowered = df.toDF(*[c.lower() for c in df.columns])
+    return lowered.withColumn("_p", probability(model, table_fields(lowered)))
 
 
 def score_table(df: DataFrame, model: LinearChurnModel, threshold: float = schema.DEFAULT_THRESHOLD) -> DataFrame:

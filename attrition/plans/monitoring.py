@@ -12,7 +12,7 @@ from attrition.functions.numeric import nan_to_null, parse_decimal, round_half_a
 from attrition.functions.text import norm
 from attrition.operators import comparison, evaluation
 from attrition.operators.events import scored_events
-from attrition.operators.scoring import with_probability
+from attrition.operators.scoring import table_fields, with_probability
 from attrition.operators.validation import record_field
 from attrition.plans.scoring import checked_events, fixed_model
 from attrition.session import cut_lineage
@@ -83,20 +83,32 @@ def served_score_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def retention_outreach_list(spark: SparkSession, folder: str, threshold: float = 0.35) -> DataFrame:
-    """Current customers at risk, ranked by probability, at a lower threshold than that of single decisions.
+def current_customers(rows: DataFrame, *carried: str) -> DataFrame:
+    """(customerid, now) of the customers who haven't left, from rows with ``_p``.
 
     A customer with any row marked as churned has left. The others stand by
-    their scored row of longest tenure. Probabilities have four decimals, so
-    rows are ranked within each value, which starts where the higher ones end;
-    no task sorts the whole list.
+    their scored row of longest tenure: ``now`` has its tenure, its ``_p`` and
+    the ``carried`` columns. Customers without a scored row are left out.
+    """
+    scored = F.when(F.col("_p").isNotNull(), F.struct("tenure", "_p", *carried))
+    customers = rows.groupBy("customerid").agg(F.max(has_churned()).alias("left"), F.max(scored).alias("now"))
+    return customers.where(~F.col("left") & F.col("now").isNotNull()).drop("left")
+
+
+#: The probability from which on a current customer is on the outreach list, lower than that of single decisions.
+OUTREACH_THRESHOLD = 0.35
+
+
+def retention_outreach_list(spark: SparkSession, folder: str, threshold: float = OUTREACH_THRESHOLD) -> DataFrame:
+    """Current customers at risk, ranked by probability, at a lower threshold than that of single decisions.
+
+    Probabilities have four decimals, so rows are ranked within each value,
+    which starts where the higher ones end; no task sorts the whole list.
     """
     rows = with_probability(read_table(spark, folder, "customer_snapshot"), fixed_model(spark, folder))
-    current = F.when(F.col("_p").isNotNull(), F.struct("tenure", "_p"))
     listed = cut_lineage(
-        rows.groupBy("customerid")
-        .agg(F.max(has_churned()).alias("left"), F.max(current).alias("now"))
-        .where(~F.col("left") & (F.col("now._p") >= threshold))
+        current_customers(rows)
+        .where(F.col("now._p") >= threshold)
         .select(
             F.col("customerid").alias("customerID"), "now.tenure", round_half_away(F.col("now._p"), 4).alias("churn_probability")
         )
@@ -112,6 +124,57 @@ def retention_outreach_list(spark: SparkSession, folder: str, threshold: float =
     )
 
 
+def outreach_reasons(spark: SparkSession, folder: str, threshold: float = OUTREACH_THRESHOLD, reasons: int = 3) -> DataFrame:
+    """Why each customer is on the outreach list: the fields that raise the score most against the average current customer.
+
+    A field's lift is what it adds to the customer's log-odds, less the mean of
+    that over all current customers. Fields that don't raise the score are no
+    reason, so a customer may have fewer than ``reasons``. Apart from
+    the means, one number for each field, only the customer's own row is needed.
+    """
+    model = fixed_model(spark, folder)
+    rows = with_probability(read_table(spark, folder, "customer_snapshot"), model)
+    points = model.points(table_fields(rows))
+    rows = rows.withColumn("points", F.struct(*[points[f].alias(f) for f in points]))
+    current = cut_lineage(current_customers(rows, "points").select("customerid", "now._p", "now.points.*"))
+    means = current.agg(*[F.avg(f).alias(f) for f in points]).first()
+    lift = lambda f: round_half_away(F.col(f) - F.lit(means[f]), 4)
+    # the highest lift comes first, then the name that is first in the alphabet
+    ranked = F.array_sort(F.array(*[F.struct((-lift(f)).alias("fall"), F.lit(f).alias("field")) for f in points]))
+    top = F.slice(F.filter(ranked, lambda r: r["fall"] < 0), 1, reasons)
+    return (
+        current.where(F.col("_p") >= threshold)
+        .select(F.col("customerid").alias("customerID"), F.posexplode(top).alias("place", "reason"))
+        .select("customerID", (F.col("place") + 1).alias("reason"), "reason.field", (-F.col("reason.fall")).alias("lift"))
+    )
+
+
+def retention_curve_by_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of customers still subscribed after each month of tenure, per contract (the Kaplan-Meier estimate).
+
+    Customers who haven't left count as at risk up to the tenure they have
+    reached, and not as lost. A customer stands by the row of longest tenure;
+    one without a tenure is left out. Windows run over the counts by contract
+    and month only.
+    """
+    contract = norm("Contract")
+    longest = F.struct((-F.col("tenure")).alias("less"), contract.isNull().alias("unknown"), contract.alias("contract"))
+    customers = (
+        read_table(spark, folder, "customer_snapshot")
+        .groupBy("customerID")
+        .agg(F.min(F.when(F.col("tenure") >= 0, longest)).alias("last"), F.max(has_churned()).alias("left"))
+        .where("last is not null")
+    )
+    months = customers.groupBy(F.coalesce("last.contract", F.lit("unknown")).alias("contract"), (-F.col("last.less")).alias("tenure")).agg(
+        F.count("*").alias("customers"), F.count_if("left").alias("churned")
+    )
+    longer = Window.partitionBy("contract").orderBy(F.desc("tenure"))
+    so_far = Window.partitionBy("contract").orderBy("tenure")
+    at_risk = months.withColumn("at_risk", F.sum("customers").over(longer))
+    retained = F.product(1 - F.col("churned") / F.col("at_risk")).over(so_far)
+    return at_risk.select("contract", "tenure", "at_risk", "churned", retained.alias("retained"))
+
+
 def training_serving_skew(spark: SparkSession, folder: str) -> DataFrame:
     """How far the values of each scoring field in served requests are from those the models were trained on.
 
