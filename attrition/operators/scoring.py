@@ -9,9 +9,15 @@ and streaming.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark import keyword_only
+from pyspark.ml import Transformer
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,6 +82,31 @@ def probability(model: LinearChurnModel, value) -> Column:
     return sigmoid(model.log_odds(value))
 
 
+class LinearScorer(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """The fixed model as a pipeline stage, saved and applied like a trained classifier.
+
+    Adds ``probability``, a vector of both classes' probabilities, to complete records.
+    """
+
+    weights = Param(Params._dummy(), "weights", "intercept and weights as JSON", typeConverter=TypeConverters.toString)
+
+    @keyword_only
+    def __init__(self, weights: str = "[0.0, {}, []]"):
+        super().__init__()
+        self._setDefault(weights="[0.0, {}, []]")
+        self._set(**self._input_kwargs)
+
+    @classmethod
+    def of(cls, model: LinearChurnModel) -> "LinearScorer":
+        return cls(weights=json.dumps([model.intercept, model.numeric, [[*key, w] for key, w in model.levels.items()]]))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        intercept, numeric, levels = json.loads(self.getOrDefault(self.weights))
+        model = LinearChurnModel(intercept, numeric, {(f, level): w for f, level, w in levels})
+        with_p = dataset.withColumn("_churn", probability(model, F.col))
+        return with_p.withColumn("probability", array_to_vector(F.array(1 - F.col("_churn"), F.col("_churn")))).drop("_churn")
+
+
 def table_fields(df: DataFrame) -> Callable[[str], Column]:
     """The field accessor of a customer table with lower-case names; totalcharges may be text."""
     types = dict(df.dtypes)

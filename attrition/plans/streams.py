@@ -9,11 +9,19 @@ micro-batch, so that a backlog is worked off in parts.
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from attrition.operators.features import FeatureDeriver
+from attrition.operators.scoring import LinearScorer
+from attrition.operators.training import load_model
 from attrition.plans.scoring import fixed_model
+from attrition.plans.training import train_logistic
 from attrition.session import run_folder
 from attrition.sources.tables import stream_path
+from attrition.streaming import model_versions
 from attrition.streaming import scoring_stream as ss
 
 
@@ -61,3 +69,29 @@ def stream_hourly_closed_hours(
 
 def stream_event_time_hourly(spark: SparkSession, folder: str) -> DataFrame:
     return ss.event_time_hourly(spark, stream_path(folder, "score_events"), run_folder(spark, "stream_event_time_hourly"))
+
+
+def score_stream_across_versions(
+    spark: SparkSession,
+    folder: str,
+    output_dir: str | None = None,
+    max_files: int | None = None,
+    retrained_since: datetime = datetime(2026, 4, 1, tzinfo=UTC),
+) -> DataFrame:
+    """Score the stream with the fixed model, and events received from ``retrained_since`` on with a newly trained one.
+
+    Both are published as versions with all their preprocessing, once for each
+    ``output_dir``: version 1 is the fixed model, version 2 the logistic
+    regression fitted on the customer table.
+    """
+    out = output_dir or run_folder(spark, "score_stream_across_versions")
+    registry = f"{out}/model_versions"
+    published = {version for version, *_ in model_versions.versions(spark, registry)}
+    if 1 not in published:
+        model_versions.publish(registry, 1, PipelineModel([LinearScorer.of(fixed_model(spark, folder))]), spark)
+    if 2 not in published:
+        fitted = f"{run_folder(spark, 'score_stream_across_versions')}/logistic"
+        train_logistic(spark, folder, fitted)
+        retrained = PipelineModel([FeatureDeriver(), *load_model(spark, fitted).stages])
+        model_versions.publish(registry, 2, retrained, spark, retrained_since)
+    return model_versions.score_across_versions(spark, stream_path(folder, "score_events"), registry, out, max_files)
