@@ -105,7 +105,11 @@ def exact_quantiles(
         .where(F.col("value").isNotNull() & ~F.isnan("value"))
     )
     counts = long.groupBy(*group_cols, "column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    keys = [*group_cols, "column_name"]
+    return quantiles_of_counts(counts, [*group_cols, "column_name"], probs, n_buckets)
+
+
+def quantiles_of_counts(counts: DataFrame, keys: Sequence[str], probs: Sequence[float], n_buckets: int = BUCKETS_PER_OCTAVE) -> DataFrame:
+    """The quantiles of :func:`exact_quantiles` from (keys..., value, n), how often each value of a group occurs."""
     cum = cumulative_sums(counts, keys, ["value"], ["n"], n_buckets=n_buckets)
     # Each target has a lower and an upper order statistic; a distinct value
     # covers 0-based ranks [n_cum - n, n_cum).

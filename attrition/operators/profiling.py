@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from attrition import schema
 from attrition.functions.numeric import nan_to_null, parse_decimal, round_half_away
 from attrition.functions.ranking import exact_quantiles
-from attrition.functions.text import is_blank, strip_ws
+from attrition.functions.text import is_blank
 from attrition.operators.cleaning import missing_flag, mode_table, text_columns
 
 
@@ -173,7 +173,11 @@ def skewness_profile(num: DataFrame, threshold: float = 1.0) -> DataFrame:
     Spark's skewness is the uncorrected g1 and is null for a constant column;
     here a constant column gives 0 and fewer than three values give null.
     """
-    mom = _moments(num, num.columns)
+    return skewness_of_moments(_moments(num, num.columns), threshold)
+
+
+def skewness_of_moments(mom: DataFrame, threshold: float = 1.0) -> DataFrame:
+    """The skewness profile from each column's count, least and greatest value and population skewness."""
     n = F.col("count").cast("double")
     g1 = F.col("g1")
     skew = (
@@ -200,30 +204,36 @@ def numeric_histogram(num: DataFrame, bins: int = 30, skip: Sequence[str] = ("Se
     """
     columns = [c for c in num.columns if c not in skip]
     ranges = num.agg(*[F.min(c).alias(f"lo{i}") for i, c in enumerate(columns)], *[F.max(c).alias(f"hi{i}") for i, c in enumerate(columns)]).first()
-    spark = num.sparkSession
-    entries, specs = [], []
-    for i, c in enumerate(columns):
-        a, b = ranges[f"lo{i}"], ranges[f"hi{i}"]
-        if a is None:
-            continue
-        if a == b:
-            a, b = a - 0.5, b + 0.5
-        w = (b - a) / bins
-        specs.append((c, a, w))
-        v = F.col(c)
-        k = F.floor((v - F.lit(a)) / F.lit(w)).cast("int")
-        k = F.when(v < F.lit(a) + k * F.lit(w), k - 1).when(v >= F.lit(a) + (k + 1) * F.lit(w), k + 1).otherwise(k)
-        k = F.least(F.greatest(k, F.lit(0)), F.lit(bins - 1))
-        entries.append(F.struct(F.lit(c).alias("column_name"), F.when(v.isNotNull(), k).alias("bin")))
+    found = [(c, ranges[f"lo{i}"], ranges[f"hi{i}"]) for i, c in enumerate(columns) if ranges[f"lo{i}"] is not None]
+    specs = bin_specs(found, bins)
     if not specs:
-        return spark.createDataFrame([], "column_name string, bin int, lower double, upper double, count bigint")
+        return num.sparkSession.createDataFrame([], "column_name string, bin int, lower double, upper double, count bigint")
+    entries = [F.struct(F.lit(c).alias("column_name"), bin_number(F.col(c), a, w, bins).alias("bin")) for c, a, w in specs]
     counts = (
         num.select(_explode_structs(entries))
         .where(F.col("e.bin").isNotNull())
         .groupBy(F.col("e.column_name").alias("column_name"), F.col("e.bin").alias("bin"))
         .agg(F.count(F.lit(1)).alias("count"))
     )
-    grid = spark.createDataFrame(
+    return histogram_table(counts, specs, bins)
+
+
+def bin_specs(ranges: Sequence[tuple[str, float, float]], bins: int) -> list[tuple[str, float, float]]:
+    """(column, start, width) of the equal bins over each column's least to greatest value."""
+    wide = [(c, a, b) if a != b else (c, a - 0.5, b + 0.5) for c, a, b in ranges]
+    return [(c, a, (b - a) / bins) for c, a, b in wide]
+
+
+def bin_number(v: Column, start: float, width: float, bins: int) -> Column:
+    """The bin of a value, null for null."""
+    k = F.floor((v - F.lit(start)) / F.lit(width)).cast("int")
+    k = F.when(v < F.lit(start) + k * F.lit(width), k - 1).when(v >= F.lit(start) + (k + 1) * F.lit(width), k + 1).otherwise(k)
+    return F.when(v.isNotNull(), F.least(F.greatest(k, F.lit(0)), F.lit(bins - 1)))
+
+
+def histogram_table(counts: DataFrame, specs: Sequence[tuple[str, float, float]], bins: int) -> DataFrame:
+    """Counts by column and bin with the bins' edges, and the empty bins."""
+    grid = counts.sparkSession.createDataFrame(
         [(c, k, a + k * w, a + (k + 1) * w) for c, a, w in specs for k in range(bins)],
         "column_name string, bin int, lower double, upper double",
     )
@@ -300,7 +310,11 @@ def category_by_label(
 
 def class_balance(df: DataFrame, class_expr: Column) -> DataFrame:
     """Rows and share per class, majority-to-minority ratio and a severity grade."""
-    counts = df.groupBy(class_expr.alias("churn")).agg(F.count(F.lit(1)).alias("count"))
+    return grade_balance(df.groupBy(class_expr.alias("churn")).agg(F.count(F.lit(1)).alias("count")))
+
+
+def grade_balance(counts: DataFrame) -> DataFrame:
+    """The class balance from the rows of each class."""
     w = Window.partitionBy()  # over the handful of class rows left after grouping
     total = F.sum("count").over(w)
     ratio = F.max("count").over(w) / F.min("count").over(w)
@@ -354,44 +368,3 @@ def approx_distinct(df: DataFrame, columns: Sequence[str], prefix: str = "", rsd
     return long.groupBy(F.col("e.k").alias("column_name")).agg(
         F.approx_count_distinct("e.v", rsd).alias("approx_distinct"), F.count("e.v").alias("non_null")
     )
-
-
-def eda_checklist(
-    df: DataFrame,
-    num: DataFrame,
-    label: str = schema.LABEL_COLUMN,
-    blank_column: str = "TotalCharges",
-    high_missing_pct: float = 20.0,
-    skew_limit: float = 1.0,
-    drop_above: int = 20,
-    imbalance_pct: float = 30.0,
-) -> DataFrame:
-    """Rule-based findings over the profiles: missing data, blanks, skew, encoding advice, imbalance."""
-    spark = df.sparkSession
-    mp = missing_profile(df).collect()
-    rows: list[tuple] = []
-    total_missing = sum(r["null_count"] for r in mp)
-    rows.append(("missing_total", None, float(total_missing), f"{total_missing} missing cells in total"))
-    n_rows = (mp[0]["non_null"] + mp[0]["null_count"]) if mp else 0
-    for r in mp:
-        pct = 100.0 * r["null_count"] / n_rows if n_rows else 0.0
-        if pct > high_missing_pct:
-            rows.append(("high_missing", r["column_name"], pct, f"{pct:.2f}% missing; consider dropping or imputing"))
-    if blank_column in df.columns:
-        blanks = df.agg(F.count_if(F.col(blank_column).isNotNull() & (strip_ws(F.col(blank_column)) == ""))).first()[0]
-        rows.append(("blank_totalcharges", blank_column, float(blanks), f"{blanks} blank values hide missing data"))
-    for r in skewness_profile(num).collect():
-        if r["skew"] is not None and abs(r["skew"]) > skew_limit:
-            rows.append(("skew", r["column_name"], float(r["skew"]), f"{r['direction']}-skewed; consider a log transform"))
-    text = [c for c in text_columns(df) if c != label]
-    modes = {r["column_name"]: r["distinct"] for r in mode_table(df, text).collect()}
-    for c in text:
-        k = int(modes.get(c) or 0)
-        advice = "drop" if k > drop_above else "binary" if k == 2 else "one-hot"
-        rows.append(("encoding", c, float(k), f"{k} distinct values: {advice}"))
-    if label in df.columns:
-        share = df.agg(F.avg(F.when(F.col(label) == "Yes", 1.0).otherwise(0.0))).first()[0]
-        pct = 100.0 * (share or 0.0)
-        if pct < imbalance_pct:
-            rows.append(("imbalance", label, pct, f"positive class is {pct:.2f}% of rows; use class weights"))
-    return spark.createDataFrame(rows, "check string, column_name string, value double, finding string")

@@ -9,6 +9,7 @@ from attrition import schema
 from attrition.functions.numeric import parse_decimal, round_half_away
 from attrition.functions.text import norm
 from attrition.operators import cleaning, features, profiling
+from attrition.operators.table_profile import TableProfile, checklist
 from attrition.plans.common import log, write_and_reload
 from attrition.sources.tables import read_table
 
@@ -80,8 +81,7 @@ def correlation_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def eda_checklist(spark: SparkSession, folder: str) -> DataFrame:
-    df = snapshot(spark, folder)
-    return profiling.eda_checklist(df, profiling.numeric_view(df))
+    return checklist(TableProfile(snapshot(spark, folder)))
 
 
 def approx_distinct_values(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,11 +96,12 @@ def approx_distinct_values(spark: SparkSession, folder: str) -> DataFrame:
 def eda_profile_report(spark: SparkSession, folder: str) -> DataFrame:
     """Every exploration profile in one long table of (section, column_name, metric, value, text).
 
-    Each profile is computed by its own aggregation over the same scan; the
-    long form lets one table carry numbers and findings together.
+    The table is read twice: once to count the values that all profiles of
+    single columns derive from, and once for the correlations. The long form
+    lets one table carry numbers and findings together.
     """
     df = snapshot(spark, folder)
-    num = profiling.numeric_view(df)
+    profile = TableProfile(df)
     parts: list[DataFrame] = []
 
     def longify(section: str, frame: DataFrame, key: str, numbers: list[str], texts: list[str] = ()) -> DataFrame:
@@ -115,23 +116,23 @@ def eda_profile_report(spark: SparkSession, folder: str) -> DataFrame:
             F.lit(section).alias("section"), F.col(key).cast("string").alias("column_name"), F.explode(F.array(*entries)).alias("e")
         ).select("section", "column_name", "e.*")
 
-    summary = profiling.dataset_summary(df).withColumn("column_name", F.lit(None).cast("string"))
+    summary = profile.summary().withColumn("column_name", F.lit(None).cast("string"))
     parts.append(longify("summary", summary, "column_name", ["n_rows", "n_cols", "n_missing", "churn_rate_pct"]))
-    parts.append(longify("missing", profiling.missing_profile(df), "column_name", ["non_null", "null_count", "null_pct"], ["data_type"]))
-    parts.append(longify("blanks", profiling.blank_strings(df), "column_name", ["blank_count"]))
-    parts.append(longify("describe", profiling.numeric_describe(num), "column_name", ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]))
-    hist = profiling.numeric_histogram(num).withColumn("metric_key", F.concat_ws(":", "column_name", F.col("bin").cast("string")))
+    parts.append(longify("missing", profile.missing(), "column_name", ["non_null", "null_count", "null_pct"], ["data_type"]))
+    parts.append(longify("blanks", profile.blanks(), "column_name", ["blank_count"]))
+    parts.append(longify("describe", profile.describe(), "column_name", ["count", "mean", "std", "min", "q25", "q50", "q75", "max"]))
+    hist = profile.histogram().withColumn("metric_key", F.concat_ws(":", "column_name", F.col("bin").cast("string")))
     parts.append(longify("histogram", hist, "metric_key", ["lower", "upper", "count"]))
-    parts.append(longify("skew", profiling.skewness_profile(num), "column_name", ["n", "skew"], ["direction"]))
-    box = boxplot_by_label(spark, folder).withColumn("k", F.concat_ws(":", "column_name", "churn"))
+    parts.append(longify("skew", profile.skewness(), "column_name", ["n", "skew"], ["direction"]))
+    box = profile.boxplot().withColumn("k", F.concat_ws(":", "column_name", "churn"))
     parts.append(longify("boxplot", box, "k", ["q1", "median", "q3", "whisker_low", "whisker_high", "n_outliers"]))
-    parts.append(longify("categories", categorical_summary(spark, folder), "column_name", ["unique_vals", "top_freq_pct"], ["top_value"]))
-    cbl = category_by_label(spark, folder).withColumn("k", F.concat_ws(":", "column_name", "value", "churn"))
+    parts.append(longify("categories", profile.categories(), "column_name", ["unique_vals", "top_freq_pct"], ["top_value"]))
+    cbl = profile.category_by_label().withColumn("k", F.concat_ws(":", "column_name", "value", "churn"))
     parts.append(longify("category_by_label", cbl, "k", ["count"]))
-    parts.append(longify("class_balance", class_balance(spark, folder), "churn", ["count", "pct", "ratio"], ["severity"]))
-    corr = profiling.correlation_matrix(num).withColumn("k", F.concat_ws(":", "col_a", "col_b"))
+    parts.append(longify("class_balance", profile.class_balance(), "churn", ["count", "pct", "ratio"], ["severity"]))
+    corr = profiling.correlation_matrix(profiling.numeric_view(df)).withColumn("k", F.concat_ws(":", "col_a", "col_b"))
     parts.append(longify("correlation", corr, "k", ["n_pairs", "corr"]))
-    chk = profiling.eda_checklist(df, num).withColumn("k", F.concat_ws(":", "check", F.coalesce("column_name", F.lit(""))))
+    chk = checklist(profile).withColumn("k", F.concat_ws(":", "check", F.coalesce("column_name", F.lit(""))))
     parts.append(longify("checklist", chk, "k", ["value"], ["finding"]))
     out = parts[0]
     for p in parts[1:]:
