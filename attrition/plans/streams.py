@@ -21,7 +21,7 @@ from attrition.plans.scoring import fixed_model
 from attrition.plans.training import train_logistic
 from attrition.session import run_folder
 from attrition.sources.tables import stream_path
-from attrition.streaming import model_versions
+from attrition.streaming import model_versions, risk_alerts
 from attrition.streaming import scoring_stream as ss
 
 
@@ -95,3 +95,11 @@ def score_stream_across_versions(
         retrained = PipelineModel([FeatureDeriver(), *load_model(spark, fitted).stages])
         model_versions.publish(registry, 2, retrained, spark, retrained_since)
     return model_versions.score_across_versions(spark, stream_path(folder, "score_events"), registry, out, max_files)
+
+
+def stream_risk_alerts(
+    spark: SparkSession, folder: str, output_dir: str | None = None, max_files: int | None = None
+) -> DataFrame:
+    """One alert for each time a customer's score turned to at risk, with its end if the risk has passed."""
+    out = output_dir or run_folder(spark, "stream_risk_alerts")
+    return risk_alerts.stream_alerts(spark, stream_path(folder, "score_events"), fixed_model(spark, folder), out, max_files)
