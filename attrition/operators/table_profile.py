@@ -8,7 +8,8 @@ which suit a single profile better.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import wraps
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +26,19 @@ from attrition.session import run_folder
 QUARTILES = (0.25, 0.5, 0.75)
 
 
+def _once(profile: Callable[["TableProfile"], DataFrame]) -> Callable[["TableProfile"], DataFrame]:
+    """Compute a profile with one row for each column the first time only, and keep its rows."""
+
+    @wraps(profile)
+    def kept(self: "TableProfile") -> DataFrame:
+        if profile.__name__ not in self.kept:
+            found = profile(self)
+            self.kept[profile.__name__] = self.spark.createDataFrame(found.collect(), found.schema)
+        return self.kept[profile.__name__]
+
+    return kept
+
+
 class TableProfile:
     """Counts of a table's values by column and class, and the profiles derived from them.
 
@@ -35,6 +49,7 @@ class TableProfile:
     def __init__(self, df: DataFrame, label: str = schema.LABEL_COLUMN, numeric: Sequence[str] = schema.RAW_NUMERIC_COLUMNS):
         self.spark, self.fields, self.label, self.numeric = df.sparkSession, df.schema.fields, label, list(numeric)
         self.text = text_columns(df)
+        self.kept: dict[str, DataFrame] = {}
 
         def number(f: T.StructField) -> Column:
             if f.name not in self.numeric:
@@ -62,6 +77,7 @@ class TableProfile:
     def _positions(self, columns: Sequence[str]) -> DataFrame:
         return self.spark.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, position int")
 
+    @_once
     def missing(self) -> DataFrame:
         types = self.spark.createDataFrame([(f.name, f.dataType.simpleString()) for f in self.fields], "column_name string, data_type string")
         sums = self.counts.groupBy("column_name").agg(F.sum("n").alias("rows"), F.sum(F.when(F.col("value").isNull(), F.col("n")).otherwise(0)).alias("nulls"))
@@ -71,11 +87,13 @@ class TableProfile:
             round_half_away(F.try_divide(nulls * 100.0, rows), 2).alias("null_pct"),
         )
 
+    @_once
     def blanks(self) -> DataFrame:
         found = self._of(self.text).where(is_blank("value")).groupBy("column_name").agg(F.sum("n").alias("blanks"))
         names = self._positions(self.text)
         return names.join(found, "column_name", "left").select("column_name", F.coalesce("blanks", F.lit(0)).alias("blank_count"))
 
+    @_once
     def moments(self) -> DataFrame:
         """Count, mean, sample deviation, least and greatest value and population skewness of each numeric column."""
         own = self._of(self.numeric).where("number is not null")
@@ -130,6 +148,7 @@ class TableProfile:
             F.sum(F.when(inside, 0).otherwise(F.col("n"))).alias("n_outliers"),
         )
 
+    @_once
     def categories(self) -> DataFrame:
         columns = [c for c in self.text if c != self.label]
         values = self._of(columns).where("value is not null").groupBy("column_name", "value").agg(F.sum("n").alias("n"))
