@@ -45,6 +45,11 @@ def test_scores_without_any_training_text(spark):
         assert abs(r.score + (r.n_bytes + 1) * math.log10(256)) < 1e-9
 
 
+def test_predictors_of_a_large_corpus_fit_into_a_task():
+    assert text_scores.table_sizes(10**6) == [1 << 16, 1 << 16, 1 << 16, 1 << 17, 1 << 18, 1 << 18]
+    assert sum(text_scores.table_sizes(10**12)) * 2 <= 100 * 2**20
+
+
 def test_draws_follow_the_exact_law():
     for good, bad, draws in ((5, 7, 4), (30, 2, 20), (400, 900, 300), (1, 0, 1), (3, 9, 12)):
         counts, chances = sharding.count_chances(good, bad, draws)
