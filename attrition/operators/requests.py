@@ -20,8 +20,9 @@ def with_envelope_parts(requests: DataFrame, body: str = "body") -> DataFrame:
     """Adds _obj, _records (array<variant> or null), _t_present and _t_value."""
     staged = (
         requests.withColumn("_v", val.parse_json(F.col(body)))
-        .withColumn("_obj", val.is_object(F.col("_v")))
-        .withColumn("_found", val.lookups(val.entries(F.col("_v")), ("customers", "threshold")))
+        .withColumn("_pairs", val.entries(F.col("_v")))
+        .withColumn("_obj", F.col("_pairs").isNotNull())
+        .withColumn("_found", val.lookups(F.col("_pairs"), ("customers", "threshold")))
     )
     cust = F.col("_found.customers.v")
     t = F.col("_found.threshold.v")

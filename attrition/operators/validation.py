@@ -39,14 +39,18 @@ def variant_type(v: Column) -> Column:
     return F.schema_of_variant(v)
 
 
+#: What a JSON object, and nothing else, can be read as.
+OBJECT = "map<string,variant>"
+
+
 def is_object(v: Column) -> Column:
     """True when the variant is a JSON object."""
-    return F.coalesce(variant_type(v).startswith("OBJECT"), F.lit(False))
+    return F.try_variant_get(v, "$", OBJECT).isNotNull()
 
 
 def entries(obj: Column) -> Column:
     """A JSON object's (standard key, value) pairs, in key order; null when not an object."""
-    as_map = F.try_variant_get(obj, "$", "map<string,variant>")
+    as_map = F.try_variant_get(obj, "$", OBJECT)
     return F.transform(F.map_entries(as_map), lambda e: F.struct(standard_key(e["key"]).alias("k"), e["value"].alias("v")))
 
 
@@ -72,37 +76,39 @@ def _is_number(t: Column) -> Column:
     return t.isin(*INTEGER_TYPES) | t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT")
 
 
-def typed_integer(v: Column) -> Column:
+def typed_integer(v: Column, t: Column) -> Column:
     """A JSON number with an integral value, or integer-numeral text; otherwise null."""
-    t = variant_type(v)
     as_double = F.try_variant_get(v, "$", "double")
     text = strip_ws(F.try_variant_get(v, "$", "string"))
+    whole = F.try_variant_get(v, "$", "bigint")
     return (
-        F.when(_is_number(t) & (as_double == F.floor(as_double)), F.try_variant_get(v, "$", "bigint"))
+        F.when(t.isin(*INTEGER_TYPES), whole)
+        .when(_is_number(t) & (as_double == F.floor(as_double)), whole)
         .when((t == "STRING") & text.rlike(INTEGER_NUMERAL), text.try_cast("bigint"))
     )
 
 
-def typed_number(v: Column) -> Column:
+def typed_number(v: Column, t: Column) -> Column:
     """A JSON number, or decimal-numeral text; otherwise null."""
-    t = variant_type(v)
     text = strip_ws(F.try_variant_get(v, "$", "string"))
     return F.when(_is_number(t), F.try_variant_get(v, "$", "double")).when(
         (t == "STRING") & text.rlike(DECIMAL_NUMERAL), text.try_cast("double")
     )
 
 
-def typed_text(v: Column) -> Column:
+def typed_text(v: Column, t: Column | None = None) -> Column:
     """A JSON string, kept as sent; otherwise null."""
-    return F.when(variant_type(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    return F.when((variant_type(v) if t is None else t) == "STRING", F.try_variant_get(v, "$", "string"))
 
 
-def typed_value(field: str, v: Column) -> Column:
+def typed_value(field: str, v: Column, t: Column | None = None) -> Column:
+    """The value of a field at its type, or null; ``t`` is its JSON type, if it is known already."""
+    t = variant_type(v) if t is None else t
     if field in schema.INTEGER_FIELDS:
-        return typed_integer(v)
+        return typed_integer(v, t)
     if field in schema.NUMBER_FIELDS:
-        return typed_number(v)
-    return typed_text(v)
+        return typed_number(v, t)
+    return typed_text(v, t)
 
 
 def in_range(field: str, value: Column) -> Column:
@@ -166,27 +172,27 @@ def check_payload_column(df: DataFrame, payload: str, threshold: str | None = No
     otherwise re-expand the stages).
     """
     fields = FIELD_ORDER + ("customer_ref",)
-    staged = df.withColumn("_v", parse_json(F.col(payload))).withColumn("_obj", is_object(F.col("_v")))
-    staged = staged.withColumn("_pairs", F.reverse(entries(F.col("_v"))))
-    staged = staged.withColumn("_keys", F.transform(F.col("_pairs"), lambda e: e["k"]))
-    idx = {f: F.array_position(F.col("_keys"), F.lit(f)).cast("int") for f in fields}
-    staged = staged.withColumns(
-        {
-            **{f"_p_{f}": idx[f] > 0 for f in fields},
-            **{f"_v_{f}": F.when(idx[f] > 0, F.element_at(F.col("_pairs"), F.greatest(idx[f], F.lit(1)))["v"]) for f in fields},
-        }
-    )
-    staged = staged.withColumns({f"_t_{f}": typed_value(f, F.col(f"_v_{f}")) for f in FIELD_ORDER})
+    staged = df.withColumn("_v", parse_json(F.col(payload))).withColumn("_map", F.try_variant_get("_v", "$", OBJECT))
+    # the last one of repeated keys comes first
+    staged = staged.withColumns({"_raw": F.reverse(F.map_keys("_map")), "_values": F.reverse(F.map_values("_map"))})
+    staged = staged.withColumn("_keys", F.transform("_raw", standard_key))
+    # Arrays with a place for each field: as generated code, a column for each would make methods too long to be compiled.
+    place = lambda f: F.nullif(F.array_position("_keys", f), F.lit(0)).cast("int")
+    staged = staged.withColumn("_found", F.transform(F.array(*map(F.lit, fields)), lambda f: F.get("_values", place(f) - 1)))
+    found = {f: F.get("_found", F.lit(i)) for i, f in enumerate(fields)}
+    kinds = {f: F.get("_kinds", F.lit(i)) for i, f in enumerate(fields)}
+    numbers = [f for f in FIELD_ORDER if f in schema.INTEGER_FIELDS + schema.NUMBER_FIELDS]
+    typed = {f"_t_{f}": typed_value(f, found[f]) for f in numbers}
+    staged = staged.withColumns({"_kinds": F.transform("_found", variant_type), **typed})
     items = []
     for f in FIELD_ORDER:
-        present, value = F.col(f"_p_{f}"), F.col(f"_t_{f}")
-        kind = (
-            F.when(~present, F.lit("missing"))
-            .when(value.isNull(), F.lit("wrong_type"))
-            .when(~in_range(f, value), F.lit("out_of_range"))
-        )
+        # a text is read only where it is used: its JSON type tells whether it is one
+        right = F.col(f"_t_{f}").isNotNull() if f in numbers else kinds[f] == "STRING"
+        kind = F.when(kinds[f].isNull(), F.lit("missing")).when(~right, F.lit("wrong_type"))
+        if f in numbers:
+            kind = kind.when(~in_range(f, F.col(f"_t_{f}")), F.lit("out_of_range"))
         items.append(F.when(kind.isNotNull(), F.struct(F.lit(f).alias("field"), kind.alias("type"))))
-    viol = F.when(F.col("_obj"), F.array_compact(F.array(*items))).otherwise(
+    viol = F.when(F.col("_map").isNotNull(), F.array_compact(F.array(*items))).otherwise(
         F.array(F.struct(F.lit("payload").alias("field"), F.lit("bad_json").alias("type")))
     )
     if threshold is not None:
@@ -198,10 +204,11 @@ def check_payload_column(df: DataFrame, payload: str, threshold: str | None = No
     # above it instead of being pushed down, which would re-expand every stage
     # into one filter expression at the scan.
     viol = F.when(F.spark_partition_id() >= 0, viol)
-    staged = staged.withColumn("_violations", viol).withColumn("_ref", typed_text(F.col("_v_customer_ref")))
-    staged = staged.withColumn("_valid", F.size("_violations") == 0)
-    drop = ["_v", "_obj", "_pairs", "_keys"] + [f"_p_{f}" for f in fields] + [f"_v_{f}" for f in fields]
-    return staged.drop(*drop)
+    text = lambda f: typed_text(found[f], kinds[f])
+    texts = {f"_t_{f}": text(f) for f in FIELD_ORDER if f not in numbers}
+    staged = staged.withColumns({"_violations": viol, "_ref": text("customer_ref"), **texts})
+    added = ["_violations", "_ref", *[f"_t_{f}" for f in FIELD_ORDER]]
+    return staged.select(*df.columns, *added, (F.size("_violations") == 0).alias("_valid"))
 
 
 def record_field(name: str) -> Column:
@@ -214,8 +221,8 @@ def check_records(records: Column) -> Column:
 
     Chained ``transform`` calls play the part of the staged columns above.
     """
-    step1 = F.transform(records, lambda r: F.struct(is_object(r).alias("obj"), entries(r).alias("pairs")))
-    step2 = F.transform(step1, lambda x: F.struct(x["obj"].alias("obj"), lookups(x["pairs"]).alias("found")))
+    pairs = F.transform(records, entries)
+    step2 = F.transform(pairs, lambda own: F.struct(own.isNotNull().alias("obj"), lookups(own).alias("found")))
     step3 = F.transform(
         step2, lambda x: F.struct(x["obj"].alias("obj"), x["found"].alias("found"), typed_record(x["found"]).alias("typed"))
     )
