@@ -48,6 +48,24 @@ def is_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", OBJECT).isNotNull()
 
 
+#: Each field as it is read from a record: a text as binary, which only a JSON string can be read as.
+RECORD = "struct<{}>".format(
+    ", ".join(f"{f}: {'binary' if f in schema.TEXT_FIELDS + ('customer_ref',) else 'variant'}" for f in FIELD_ORDER + ("customer_ref",))
+)
+
+
+def object_keys(v: Column) -> Column:
+    """The keys of a JSON object as sent; null when not an object."""
+    return F.map_keys(F.try_variant_get(v, "$", OBJECT))
+
+
+def with_standard_keys(keys: Column, values: Column) -> Column:
+    """A record of the known fields from its standard keys and their values, each field with the first of its values."""
+    present = F.filter(F.array(*map(F.lit, FIELD_ORDER + ("customer_ref",))), lambda f: F.array_contains(keys, f))
+    found = F.transform(present, lambda f: F.get(values, F.array_position(keys, f).cast("int") - 1))
+    return F.to_variant_object(F.map_from_arrays(present, found))
+
+
 def entries(obj: Column) -> Column:
     """A JSON object's (standard key, value) pairs, in key order; null when not an object."""
     as_map = F.try_variant_get(obj, "$", OBJECT)
@@ -167,32 +185,37 @@ def check_payload_column(df: DataFrame, payload: str, threshold: str | None = No
     violation; a threshold outside 0..1 adds ('threshold', 'out_of_range').
 
     The work is staged over flat, named columns: each stage refers to the
-    previous one by name, never repeating its expression, and no struct field
-    is read across stages (the optimizer's nested-field rewrites would
-    otherwise re-expand the stages).
+    previous one by name, never repeating its expression.
     """
-    fields = FIELD_ORDER + ("customer_ref",)
-    staged = df.withColumn("_v", parse_json(F.col(payload))).withColumn("_map", F.try_variant_get("_v", "$", OBJECT))
-    # the last one of repeated keys comes first
-    staged = staged.withColumns({"_raw": F.reverse(F.map_keys("_map")), "_values": F.reverse(F.map_values("_map"))})
-    staged = staged.withColumn("_keys", F.transform("_raw", standard_key))
-    # Arrays with a place for each field: as generated code, a column for each would make methods too long to be compiled.
-    place = lambda f: F.nullif(F.array_position("_keys", f), F.lit(0)).cast("int")
-    staged = staged.withColumn("_found", F.transform(F.array(*map(F.lit, fields)), lambda f: F.get("_values", place(f) - 1)))
-    found = {f: F.get("_found", F.lit(i)) for i, f in enumerate(fields)}
-    kinds = {f: F.get("_kinds", F.lit(i)) for i, f in enumerate(fields)}
-    numbers = [f for f in FIELD_ORDER if f in schema.INTEGER_FIELDS + schema.NUMBER_FIELDS]
-    typed = {f"_t_{f}": typed_value(f, found[f]) for f in numbers}
-    staged = staged.withColumns({"_kinds": F.transform("_found", variant_type), **typed})
+    numbers = [f for f in FIELD_ORDER if f not in schema.TEXT_FIELDS]
+    staged = df.withColumn("_v", parse_json(F.col(payload))).withColumn("_raw", object_keys(F.col("_v")))
+    # The record is read in one go: single values of type VARIANT would each carry a copy of all its keys.
+    staged = staged.withColumn("_sent", F.try_variant_get("_v", "$", RECORD))
+    # If every key sent gave a value, none is left that could be a field's in another spelling. Otherwise the
+    # record is built anew; its last key comes first, as the last one of a field counts.
+    values = sum((F.col("_sent")[f].isNotNull().cast("int") for f in FIELD_ORDER + ("customer_ref",)), F.lit(0))
+    other = F.size("_raw") != values
+    staged = staged.withColumns({
+        "_keys": F.when(other, F.reverse(F.transform("_raw", standard_key))),
+        "_values": F.when(other, F.reverse(F.map_values(F.try_variant_get("_v", "$", OBJECT)))),
+    })
+    renamed = F.try_variant_get(with_standard_keys(F.col("_keys"), F.col("_values")), "$", RECORD)
+    staged = staged.withColumn("_record", F.when(F.col("_keys").isNull(), F.col("_sent")).otherwise(renamed))
+    field = lambda f: F.col("_record")[f]
+    staged = staged.withColumns(
+        {f"_t_{f}": typed_value(f, field(f)) if f in numbers else field(f).cast("string") for f in FIELD_ORDER}
+        | {"_ref": field("customer_ref").cast("string")}
+    )
     items = []
     for f in FIELD_ORDER:
-        # a text is read only where it is used: its JSON type tells whether it is one
-        right = F.col(f"_t_{f}").isNotNull() if f in numbers else kinds[f] == "STRING"
-        kind = F.when(kinds[f].isNull(), F.lit("missing")).when(~right, F.lit("wrong_type"))
+        value = F.col(f"_t_{f}")
+        absent = field(f).isNull() & ~F.coalesce(F.array_contains("_keys", f), F.lit(False))
+        kind = F.when(value.isNull(), F.when(absent, F.lit("missing")).otherwise(F.lit("wrong_type")))
         if f in numbers:
-            kind = kind.when(~in_range(f, F.col(f"_t_{f}")), F.lit("out_of_range"))
+            kind = kind.when(~in_range(f, value), F.lit("out_of_range"))
         items.append(F.when(kind.isNotNull(), F.struct(F.lit(f).alias("field"), kind.alias("type"))))
-    viol = F.when(F.col("_map").isNotNull(), F.array_compact(F.array(*items))).otherwise(
+    found = F.array_compact(F.array(*items))
+    viol = F.when(F.col("_raw").isNotNull(), found).otherwise(
         F.array(F.struct(F.lit("payload").alias("field"), F.lit("bad_json").alias("type")))
     )
     if threshold is not None:
@@ -204,9 +227,7 @@ def check_payload_column(df: DataFrame, payload: str, threshold: str | None = No
     # above it instead of being pushed down, which would re-expand every stage
     # into one filter expression at the scan.
     viol = F.when(F.spark_partition_id() >= 0, viol)
-    text = lambda f: typed_text(found[f], kinds[f])
-    texts = {f"_t_{f}": text(f) for f in FIELD_ORDER if f not in numbers}
-    staged = staged.withColumns({"_violations": viol, "_ref": text("customer_ref"), **texts})
+    staged = staged.withColumn("_violations", viol)
     added = ["_violations", "_ref", *[f"_t_{f}" for f in FIELD_ORDER]]
     return staged.select(*df.columns, *added, (F.size("_violations") == 0).alias("_valid"))
 

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from attrition.functions.numeric import round_half_away
 from attrition.functions.ranking import BUCKETS_PER_OCTAVE, _bucket, exact_quantiles
+from attrition.functions.text import strip_ws
 from attrition.operators.evaluation import ranking_metrics
 from attrition.operators.profiling import correlation_matrix
 from attrition.operators.validation import is_object, parse_json
@@ -38,3 +39,10 @@ def test_an_outlier_does_not_fill_one_bucket(spark):
     largest = df.groupBy(_bucket(F.col("x"), BUCKETS_PER_OCTAVE)).count().agg(F.max("count")).first()[0]
     assert largest < 100
     assert exact_quantiles(df, ["x"], [0.5]).first()["value"] == 70.0
+
+
+def test_white_space_of_any_kind_is_stripped_without_a_pattern(spark):
+    wide = spark.createDataFrame([("\u3000\t a b \xa0\r\n",), (" \x85",), ("\u200b",), (None,)], "c string").select(strip_ws("c"))
+    assert [r[0] for r in wide.collect()] == ["a b", "", "\u200b", None]
+    # a pattern for every cell took most of the time of jobs on text columns
+    assert "regexp" not in wide._jdf.queryExecution().analyzed().toString()

@@ -5,8 +5,10 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
+from attrition import schema
 from attrition.operators import events, requests
 from attrition.operators.scoring import LinearChurnModel, decision_columns
+from attrition.operators.validation import check_payload_column
 
 GOOD = {
     "gender": "Female", "seniorcitizen": 0, "partner": "Yes", "dependents": "No", "tenure": 12,
@@ -107,3 +109,20 @@ def test_batch_score_keeps_every_row(spark):
     out = score_table(df, model).collect()
     assert len(out) == 3 and out[0]["churn_probability"] == out[1]["churn_probability"]
     assert out[2]["churn_probability"] is None and out[2]["churn_label"] is None
+
+
+def test_keys_in_other_spellings_and_mistyped_values(spark):
+    # records made up for this test
+    full = {f: "x" for f in schema.TEXT_FIELDS} | {"seniorcitizen": 1, "tenure": 2, "monthlycharges": 3.5, "totalcharges": "4.5"}
+    spelled = {f" {k.title()} ": v for k, v in full.items()}
+    mixed = full | {"Tenure": -1, "tenure ": -2, "gender": None, "partner": 5, "note": "n"}
+    del mixed["contract"]
+    rows = [(1, json.dumps(full)), (2, json.dumps(spelled)), (3, json.dumps(mixed)), (4, "[1]")]
+    checked = check_payload_column(spark.createDataFrame(rows, "id int, payload string"), "payload")
+    found = {r["id"]: r for r in checked.collect()}
+    assert found[1]["_valid"] and found[2]["_valid"] and found[2]["_t_totalcharges"] == 4.5 and found[2]["_t_gender"] == "x"
+    assert [tuple(v) for v in found[3]["_violations"]] == [
+        ("gender", "wrong_type"), ("partner", "wrong_type"), ("tenure", "out_of_range"), ("contract", "missing"),
+    ]
+    assert found[3]["_t_tenure"] == -2
+    assert [tuple(v) for v in found[4]["_violations"]] == [("payload", "bad_json")]
