@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -155,33 +154,6 @@ def tokenizer_pair(byte_level: str, pieces: bytes) -> TokenizerPair:
     return TokenizerPair(byte_level, pieces)
 
 
-class PairCounter:
-    """How many texts have each pair of tokens linked."""
-
-    def __init__(self, tokenizers: TokenizerPair):
-        self.tokenizers = tokenizers
-        self.known: dict[bytes, tuple[int, ...] | None] = {}
-
-    def count(self, texts: list[bytes]) -> Counter[int]:
-        cut = [set(chunks_of(t)) for t in texts]
-        if len(self.known) > HELD:
-            self.known.clear()
-        new = list(set().union(*cut) - self.known.keys())
-        aligned, good = self.tokenizers.align(new)
-        self.known.update(dict.fromkeys(new))
-        pairs, of = aligned.links()
-        stops = np.cumsum(np.bincount(of, minlength=len(good))).tolist()
-        listed = pairs.tolist()
-        for i, a, b in zip(good, [0, *stops], stops):
-            self.known[new[i]] = tuple(listed[a:b])
-        counts: Counter[int] = Counter()
-        for own in cut:
-            found = [self.known[c] for c in own]
-            if None not in found:
-                counts.update(set().union(*found))
-        return counts
-
-
 @dataclass(eq=False)
 class PairTable:
     """In how many documents each pair is linked, by the index that the hash gives it."""
@@ -189,56 +161,54 @@ class PairTable:
     indexes: PerfectHash
     counts: np.ndarray
 
-    def best(self, ids: int) -> np.ndarray:
-        """The highest count of each of the first vocabulary's ``ids``."""
-        best = np.zeros(ids, np.int64)
+    def best(self) -> np.ndarray:
+        """The highest count of each of the first vocabulary's ids."""
+        best = np.zeros((int(self.indexes.keys.max(initial=-1)) >> SHIFT) + 1, np.int64)
         np.maximum.at(best, self.indexes.keys >> SHIFT, self.counts)
         return best
 
     def of(self, pairs: np.ndarray) -> np.ndarray:
-        """The counts of pairs; 0 for one that only texts without an alignment have."""
-        return np.append(self.counts, 0)[self.indexes.index(pairs)]
+        return self.counts[self.indexes.index(pairs)]
 
 
 class AlignedTexts:
-    """Alignment of whole texts with the counts of all pairs at hand."""
+    """Alignment of whole texts, which keeps that of the chunks seen before."""
 
-    def __init__(self, tokenizers: TokenizerPair, table: PairTable):
-        self.tokenizers, self.table, self.best = tokenizers, table, table.best(len(tokenizers.sizes))
+    def __init__(self, tokenizers: TokenizerPair):
+        self.tokenizers = tokenizers
         self.forget()
 
     def forget(self) -> None:
         self.known: dict[bytes, int] = {}
-        self.numbers = np.zeros((0, 7), np.int64)
+        self.numbers = np.zeros((0, 4), np.int64)
         self.texts: list[str] = []
+        self.links: list[bytes] = []
 
     def learn(self, new: list[bytes]) -> None:
         """Add the figures of new chunks: a chunk that loses bytes has a 1 in the last column."""
         aligned, good = self.tokenizers.align(new)
         pairs, of = aligned.links()
-        counts = self.table.of(pairs)
-        top = counts == self.best[pairs >> SHIFT]
-        rows = np.zeros((len(new), 7), np.int64)
-        rows[:, 6] = 1
+        rows = np.zeros((len(new), 4), np.int64)
+        rows[:, 3] = 1
         own = [
             np.bincount(aligned.groups, aligned.n_first, len(good)),
             np.bincount(aligned.groups, aligned.n_second, len(good)),
             np.bincount(aligned.groups, minlength=len(good)),
-            np.bincount(of, minlength=len(good)),
-            np.bincount(of, top, len(good)),
-            np.bincount(of, counts, len(good)),
             np.zeros(len(good)),
         ]
         rows[good] = np.stack(own, axis=1).astype(np.int64)
-        texts = [""] * len(new)
-        for i, text in zip(good, aligned.texts(), strict=True):
-            texts[i] = text
+        texts, links = [""] * len(new), [b""] * len(new)
+        flat = pairs.astype("<i8").tobytes()
+        stops = (8 * np.cumsum(np.bincount(of, minlength=len(good)))).tolist()
+        for i, text, a, b in zip(good, aligned.texts(), [0, *stops], stops, strict=False):
+            texts[i], links[i] = text, flat[a:b]
         self.known.update(zip(new, range(len(self.texts), len(self.texts) + len(new)), strict=True))
         self.numbers = np.concatenate([self.numbers, rows])
         self.texts += texts
+        self.links += links
 
     def rows(self, texts: list[bytes]) -> Iterator[tuple]:
-        """(n_a, n_b, n_groups, n_links, n_best, count_sum, groups_sha256) of each text."""
+        """(n_a, n_b, n_groups, links, groups_sha256) of each text; links are pairs as little-endian 64-bit numbers."""
         cut = [chunks_of(t) for t in texts]
         if len(self.known) > HELD:
             self.forget()
@@ -246,25 +216,46 @@ class AlignedTexts:
         if new:
             self.learn(new)
         for own in cut:
-            at = [self.known[c] for c in own]
-            sums = self.numbers[at].sum(axis=0).tolist() if at else [0] * 7
-            if not at or sums[6]:
-                yield (0,) * 6 + ("",)
+            at = list(map(self.known.__getitem__, own))
+            sums = self.numbers[at].sum(axis=0).tolist() if at else [0] * 4
+            if not at or sums[3]:
+                yield 0, 0, 0, b"", ""
             else:
                 groups = "".join(map(self.texts.__getitem__, at))[:-1]
-                yield (*sums[:6], hashlib.sha256(groups.encode()).hexdigest())
+                yield *sums[:3], b"".join(map(self.links.__getitem__, at)), hashlib.sha256(groups.encode()).hexdigest()
 
 
 @lru_cache(maxsize=1)
-def pair_counter(byte_level: str, pieces: bytes) -> PairCounter:
-    """The counter of a worker, which keeps its cache from task to task."""
-    return PairCounter(tokenizer_pair(byte_level, pieces))
+def aligned_texts(byte_level: str, pieces: bytes) -> AlignedTexts:
+    """The aligner of a worker, which keeps its cache from task to task."""
+    return AlignedTexts(tokenizer_pair(byte_level, pieces))
 
 
-@lru_cache(maxsize=1)
-def aligned_texts(byte_level: str, pieces: bytes, table: PairTable) -> AlignedTexts:
-    """The aligner of a worker, which keeps its cache from task to task."""
-    return AlignedTexts(tokenizer_pair(byte_level, pieces), table)
+def added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct pairs and their counts from several lists of both."""
+    pairs, counts = (np.concatenate(x) for x in zip(*parts, strict=True))
+    distinct, at = np.unique(pairs, return_inverse=True)
+    return distinct, np.bincount(at, counts, len(distinct)).astype(np.int64)
+
+
+def linked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many of the task's texts each pair is linked; a pair may come in several rows."""
+    parts: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def batch() -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in parts[0]], names=["pair", "n"])
+
+    for _, links in portions(batches, column="links"):
+        own = np.concatenate([np.unique(np.frombuffer(x, "<i8")) for x in links])
+        parts.append(np.unique(own, return_counts=True))
+        if sum(len(pairs) for pairs, _ in parts) > 4 * HELD:
+            parts = [added_up(parts)]
+            if len(parts[0][0]) > HELD:
+                yield batch()
+                parts = []
+    if parts:
+        parts = [added_up(parts)]
+        yield batch()
 
 
 def summed(vectors: DataFrame) -> DataFrame:
@@ -322,8 +313,8 @@ def align_tokens(
     A null or empty text, and one whose bytes a tokenizer changes, has zeros
     and an empty digest, and does not count.
 
-    The corpus is read twice: once to count pairs, once to align again and look
-    the counts up. What every task holds is the table of distinct pairs, at
+    Texts are aligned once, and their links written; the counts are looked up
+    when all links are known. What every task holds is the table of distinct pairs, at
     most one for each two ids of the vocabularies and about 20 bytes each.
     """
     spark = docs.sparkSession
@@ -331,30 +322,29 @@ def align_tokens(
     definitions = Path(byte_level).read_text(encoding="utf-8"), Path(pieces).read_bytes()
     shared = spark.sparkContext.broadcast(definitions)
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counter = pair_counter(*shared.value)
-        counts: Counter[int] = Counter()
-
-        def part() -> pa.RecordBatch:
-            columns = [pa.array(counts.keys(), pa.int64()), pa.array(counts.values(), pa.int64())]
-            return pa.RecordBatch.from_arrays(columns, names=["pair", "n"])
-
-        for _, texts in portions(batches):
-            counts.update(counter.count(texts))
-            if len(counts) > HELD:
-                yield part()
-                counts.clear()
-        yield part()
-
-    seen = stored(named.select("text").mapInArrow(pairs, "pair long, n long"), "token-pairs")
-    table = spark.sparkContext.broadcast(pair_counts(seen))
-
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner = aligned_texts(*shared.value, table.value)
+        aligner = aligned_texts(*shared.value)
         for part, texts in portions(batches):
             columns = [pa.array(c) for c in zip(*aligner.rows(texts), strict=True)]
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], names=names)
+            yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], names=["doc_id", *numbers, "links", "groups_sha256"])
+
+    numbers = ["n_a", "n_b", "n_groups"]
+    key = f"doc_id {named.schema['doc_id'].dataType.simpleString()}, "
+    schema = key + ", ".join(f"{n} long" for n in numbers) + ", links binary, groups_sha256 string"
+    texts = stored(named.mapInArrow(aligned, schema), "token-links")
+    seen = stored(texts.select("links").mapInArrow(linked_pairs, "pair long, n long"), "token-pairs")
+    table = spark.sparkContext.broadcast(pair_counts(seen))
 
-    names = ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"]
-    kind = named.schema["doc_id"].dataType.simpleString()
-    return named.mapInArrow(aligned, f"doc_id {kind}, " + ", ".join(f"{n} long" for n in names[1:-1]) + ", groups_sha256 string")
+    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = table.value.best()
+        for part, links in portions(batches, column="links"):
+            pairs = np.frombuffer(b"".join(links), "<i8")
+            sizes = np.array([len(x) // 8 for x in links])
+            of = np.repeat(np.arange(len(links)), sizes)
+            counts = table.value.of(pairs)
+            sums = [np.bincount(of, x, len(links)).astype(np.int64) for x in (counts == best[pairs >> SHIFT], counts)]
+            columns = [*map(part.column, ["doc_id", *numbers]), *map(pa.array, (sizes, *sums)), part.column("groups_sha256")]
+            yield pa.RecordBatch.from_arrays(columns, names=["doc_id", *names, "groups_sha256"])
+
+    names = [*numbers, "n_links", "n_best", "count_sum"]
+    return texts.mapInArrow(counted, key + ", ".join(f"{n} long" for n in names) + ", groups_sha256 string")
