@@ -242,8 +242,28 @@ def check_records(records: Column) -> Column:
 
     Chained ``transform`` calls play the part of the staged columns above.
     """
-    pairs = F.transform(records, entries)
-    step2 = F.transform(pairs, lambda own: F.struct(own.isNotNull().alias("obj"), lookups(own).alias("found")))
+    # A step's expression is computed anew wherever a function inside refers to it, so keys and values get one of their own.
+    maps = F.transform(records, lambda v: F.try_variant_get(v, "$", OBJECT))
+    step1 = F.transform(
+        maps,
+        lambda m: F.struct(F.reverse(F.transform(F.map_keys(m), standard_key)).alias("keys"), F.reverse(F.map_values(m)).alias("values")),
+    )
+    fields = F.array(*map(F.lit, FIELD_ORDER))
+    places = F.transform(
+        step1,
+        lambda x: F.struct(
+            x["keys"].isNotNull().alias("obj"),
+            F.transform(fields, lambda f: F.get(x["values"], F.nullif(F.array_position(x["keys"], f), F.lit(0)).cast("int") - 1)).alias("at"),
+        ),
+    )
+
+    def field(x: Column, i: int) -> Column:
+        v = F.get(x["at"], F.lit(i))
+        return F.struct(v.isNotNull().alias("present"), v.alias("v"))
+
+    step2 = F.transform(
+        places, lambda x: F.struct(x["obj"].alias("obj"), F.struct(*[field(x, i).alias(f) for i, f in enumerate(FIELD_ORDER)]).alias("found"))
+    )
     step3 = F.transform(
         step2, lambda x: F.struct(x["obj"].alias("obj"), x["found"].alias("found"), typed_record(x["found"]).alias("typed"))
     )

@@ -126,3 +126,15 @@ def test_keys_in_other_spellings_and_mistyped_values(spark):
     ]
     assert found[3]["_t_tenure"] == -2
     assert [tuple(v) for v in found[4]["_violations"]] == [("payload", "bad_json")]
+
+
+def test_keys_of_many_records_are_standardised_once(spark):
+    # records made up for this test
+    body = json.dumps({"customers": [{f" {k.title()}": v for k, v in GOOD.items()}, GOOD | {"Tenure ": -1}]})
+    checked = requests.with_envelope_checks(spark.createDataFrame([(1, body)], "request_id int, body string"))
+    first, second = checked.first()["_checks"]
+    assert first["valid"] and first["record"]["tenure"] == 12
+    assert second["valid"] == (second["record"]["tenure"] >= 0)
+    # a look-up that holds the step itself would repeat it for each field
+    plan = checked._jdf.queryExecution().analyzed().toString()
+    assert plan.count("reverse(") < 40
