@@ -32,6 +32,8 @@ AT_ONCE = 1 << 16
 BLOCK = 1 << 16
 #: Count vectors added up in one step.
 FAN = 32
+#: Bytes of packed links read at a time.
+LINKS_AT_ONCE = 1 << 19
 #: A pair is one number: the first vocabulary's id and, in the lower bits, the second's.
 SHIFT = 20
 
@@ -208,7 +210,7 @@ class AlignedTexts:
         self.links += links
 
     def rows(self, texts: list[bytes]) -> Iterator[tuple]:
-        """(n_a, n_b, n_groups, links, groups_sha256) of each text; links are pairs as little-endian 64-bit numbers."""
+        """(n_a, n_b, n_groups, n_links, links, groups_sha256) of each text; links are packed pairs, as little-endian 64-bit numbers."""
         cut = [chunks_of(t) for t in texts]
         if len(self.known) > HELD:
             self.forget()
@@ -219,10 +221,11 @@ class AlignedTexts:
             at = list(map(self.known.__getitem__, own))
             sums = self.numbers[at].sum(axis=0).tolist() if at else [0] * 4
             if not at or sums[3]:
-                yield 0, 0, 0, b"", ""
+                yield 0, 0, 0, 0, b"", ""
             else:
                 groups = "".join(map(self.texts.__getitem__, at))[:-1]
-                yield *sums[:3], b"".join(map(self.links.__getitem__, at)), hashlib.sha256(groups.encode()).hexdigest()
+                links = b"".join(map(self.links.__getitem__, at))
+                yield *sums[:3], len(links) // 8, packed(links), hashlib.sha256(groups.encode()).hexdigest()
 
 
 @lru_cache(maxsize=1)
@@ -238,15 +241,29 @@ def added_up(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np
     return distinct, np.bincount(at, counts, len(distinct)).astype(np.int64)
 
 
+def packed(links: bytes) -> bytes:
+    """Links in few bytes: those of 10,000 texts travel together and would take 100 MB."""
+    return pa.compress(links, codec="zstd", asbytes=True) if links else b""
+
+
+def unpacked(part: pa.RecordBatch, links: list[bytes]) -> Iterator[bytes]:
+    """The links of every text of ``part``, from its packed ones and its column ``n_links``."""
+    for own, n in zip(links, part.column("n_links").to_pylist(), strict=True):
+        yield pa.decompress(own, 8 * n, codec="zstd", asbytes=True) if n else b""
+
+
 def linked_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many of the task's texts each pair is linked; a pair may come in several rows."""
+    # all texts are aligned by now, and the worker may still hold what that took
+    aligned_texts.cache_clear()
+    tokenizer_pair.cache_clear()
     parts: list[tuple[np.ndarray, np.ndarray]] = []
 
     def batch() -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(x) for x in parts[0]], names=["pair", "n"])
 
-    for _, links in portions(batches, column="links"):
-        own = np.concatenate([np.unique(np.frombuffer(x, "<i8")) for x in links])
+    for part, links in portions(batches, LINKS_AT_ONCE, "links"):
+        own = np.concatenate([np.unique(np.frombuffer(x, "<i8")) for x in unpacked(part, links)])
         parts.append(np.unique(own, return_counts=True))
         if sum(len(pairs) for pairs, _ in parts) > 4 * HELD:
             parts = [added_up(parts)]
@@ -328,23 +345,23 @@ def align_tokens(
             columns = [pa.array(c) for c in zip(*aligner.rows(texts), strict=True)]
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), *columns], names=["doc_id", *numbers, "links", "groups_sha256"])
 
-    numbers = ["n_a", "n_b", "n_groups"]
+    numbers = ["n_a", "n_b", "n_groups", "n_links"]
     key = f"doc_id {named.schema['doc_id'].dataType.simpleString()}, "
     schema = key + ", ".join(f"{n} long" for n in numbers) + ", links binary, groups_sha256 string"
     texts = stored(named.mapInArrow(aligned, schema), "token-links")
-    seen = stored(texts.select("links").mapInArrow(linked_pairs, "pair long, n long"), "token-pairs")
+    seen = stored(texts.select("n_links", "links").mapInArrow(linked_pairs, "pair long, n long"), "token-pairs")
     table = spark.sparkContext.broadcast(pair_counts(seen))
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = table.value.best()
-        for part, links in portions(batches, column="links"):
-            pairs = np.frombuffer(b"".join(links), "<i8")
-            sizes = np.array([len(x) // 8 for x in links])
+        for part, links in portions(batches, LINKS_AT_ONCE, "links"):
+            pairs = np.frombuffer(b"".join(unpacked(part, links)), "<i8")
+            sizes = part.column("n_links").to_numpy()
             of = np.repeat(np.arange(len(links)), sizes)
             counts = table.value.of(pairs)
             sums = [np.bincount(of, x, len(links)).astype(np.int64) for x in (counts == best[pairs >> SHIFT], counts)]
-            columns = [*map(part.column, ["doc_id", *numbers]), *map(pa.array, (sizes, *sums)), part.column("groups_sha256")]
+            columns = [*map(part.column, ["doc_id", *numbers]), *map(pa.array, sums), part.column("groups_sha256")]
             yield pa.RecordBatch.from_arrays(columns, names=["doc_id", *names, "groups_sha256"])
 
-    names = [*numbers, "n_links", "n_best", "count_sum"]
+    names = [*numbers, "n_best", "count_sum"]
     return texts.mapInArrow(counted, key + ", ".join(f"{n} long" for n in names) + ", groups_sha256 string")

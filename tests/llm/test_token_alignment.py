@@ -6,12 +6,13 @@ import os
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from attrition.llm.byte_pairs import byte_letters
 from attrition.llm.perfect_hash import PerfectHash
-from attrition.llm.token_alignment import align_tokens
+from attrition.llm.token_alignment import align_tokens, packed, unpacked
 
 
 def path(name):
@@ -92,3 +93,11 @@ def test_perfect_hash_gives_every_key_its_own_index():
     assert (table.keys[table.index(keys)] == keys).all()
     unknown = np.setdiff1d(np.arange(100_000), keys)
     assert (table.index(unknown) == -1).all() and len(PerfectHash(keys[:0]).index(unknown)) == len(unknown)
+
+
+def test_links_travel_packed():
+    links = np.tile(np.arange(50, dtype="<i8") << 20 | 7, 40).tobytes()
+    own = [packed(links), packed(b"")]
+    assert len(own[0]) < len(links) / 4
+    part = pa.RecordBatch.from_arrays([pa.array([len(links) // 8, 0])], names=["n_links"])
+    assert list(unpacked(part, own)) == [links, b""]
